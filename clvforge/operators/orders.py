@@ -171,7 +171,7 @@ def rate_gaps(orders: DataFrame, rates: DataFrame) -> DataFrame:
     )
     foreign = valid.where(F.col("currency_key").isNotNull() & (F.col("currency_key") != F.lit("USD")))
     r = _rate_side(rates)
-    usable = r.where(~F.isnan(F.col(_RATE))).select(_RATE_KEY, _RATE_DATE).distinct()
+    usable = r.where(F.col(_RATE).isNotNull() & ~F.isnan(F.col(_RATE))).select(_RATE_KEY, _RATE_DATE).distinct()
     cond = (foreign["currency_key"] == usable[_RATE_KEY]) & (foreign["order_date"] == usable[_RATE_DATE])
     return (
         foreign.join(usable, cond, "left_anti")

@@ -80,7 +80,7 @@ def customer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohorts(_dimension(spark, data_dir))
 
 
-def invalid_signup_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_invalid_signup_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.invalid_signup_dates(_raw(spark, data_dir).customers)
 
 
@@ -162,7 +162,7 @@ def late_order_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.late_order_arrivals(_raw(spark, data_dir).orders)
 
 
-def duplicate_order_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_duplicate_order_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.duplicate_order_ids(_raw(spark, data_dir).orders)
 
 
