@@ -72,6 +72,27 @@ def deduplicate_customers(
     )
 
 
+def latest_versions(customers: DataFrame, id_col: str = "customer_id", tiebreak: str = DEFAULT_TIEBREAK) -> DataFrame:
+    """The same choice as :func:`deduplicate_customers`, written as an aggregation.
+
+    Each id keeps the maximum of (signup date unparsed, parsed date, tiebreak, row), so
+    an unparsed date beats every valid one and ties go to the highest tiebreak. An
+    aggregation combines partial results map-side and is also valid on a stream, where
+    the running maximum is kept as state.
+    """
+    ts = parse_iso_timestamp("signup_date")
+    cols = customers.columns
+    best = F.max(
+        F.struct(
+            ts.isNull().alias("unparsed"),
+            ts.alias("signup_ts"),
+            F.col(tiebreak).alias("tiebreak"),
+            F.struct(*cols).alias("row"),
+        )
+    ).alias("_best")
+    return customers.groupBy(id_col).agg(best).select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
+
+
 def standardize_contacts(
     customers: DataFrame,
     placeholder: str = DEFAULT_EMAIL_PLACEHOLDER,
