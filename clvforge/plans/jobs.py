@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clvforge.functions.dates import parse_iso_timestamp
 from clvforge.functions.text import filled_email, phone_digits
-from clvforge.operators import approx, audits, customers, orders, quality, reports
+from clvforge.operators import approx, audits, customers, models, orders, quality, reports
 from clvforge.operators.identity import customer_identity_clusters
 from clvforge.plans import etl
 from clvforge.session import scratch_location
@@ -311,6 +311,23 @@ def approx_clv_deciles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_clv_deciles(customer_lifetime_value_job(spark, data_dir))
 
 
+def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return models.customer_value_clusters(
+        customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates)
+    )
+
+
+def churn_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return models.churn_risk_model(customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates))
+
+
+def clv_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return models.clv_forecast(customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates))
+
+
 # Publishing ---------------------------------------------------------------------------
 
 
