@@ -18,28 +18,21 @@ def parse_iso_timestamp(c: Column | str) -> Column:
 
     Surrounding spaces are ignored. Anything else -- words, ``dd/MM/yyyy``, impossible
     days such as 2022-02-30 -- gives NULL instead of failing the job. The wall time is
-    read in UTC, so the session time zone does not change the instant.
+    read in UTC, so the session time zone does not change the instant. One regular
+    expression checks the layout; the fields are then cut at fixed positions.
     """
     s = F.trim(_col(c))
-    ok = s.rlike(_ISO_TIMESTAMP)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _ISO_TIMESTAMP, i)
-
-    def time_part(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
-
-    ts = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        time_part(4),
-        time_part(5),
-        time_part(6),
-        F.lit("UTC"),
-    )
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
+
+    timed = F.length(s) == F.lit(19)
+    hour = F.when(timed, field(12, 2)).otherwise(F.lit(0))
+    minute = F.when(timed, field(15, 2)).otherwise(F.lit(0))
+    second = F.when(timed, field(18, 2)).otherwise(F.lit(0))
+    ts = F.try_make_timestamp(field(1, 4), field(6, 2), field(9, 2), hour, minute, second, F.lit("UTC"))
     # make_timestamp rolls a 60th second into the next minute; an ISO time may not.
-    return F.when(ok & (time_part(6) < F.lit(60)), ts)
+    return F.when(s.rlike(_ISO_TIMESTAMP) & (second < F.lit(60)), ts)
 
 
 def signup_cohort(c: Column | str) -> Column:
@@ -59,12 +52,11 @@ def iso_date_prefix(c: Column | str) -> Column:
     day gives NULL.
     """
     s = _col(c)
-    y = F.regexp_extract(s, _ISO_DATE_PREFIX, 1)
-    m = F.regexp_extract(s, _ISO_DATE_PREFIX, 2)
-    d = F.regexp_extract(s, _ISO_DATE_PREFIX, 3)
-    ts = F.try_make_timestamp_ntz(
-        y.cast("int"), m.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0)
-    )
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
+
+    ts = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), F.lit(0), F.lit(0), F.lit(0))
     return F.when(s.rlike(_ISO_DATE_PREFIX), ts.cast("date"))
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def is_positive_amount(c: Column | str) -> Column:
-    """True only for a real number above zero: NULL and NaN are not positive.
+    """True for a real number above zero, false for NaN and other numbers, NULL for NULL.
 
     Spark orders NaN above every number, so ``NaN > 0`` would be true without the
-    explicit test.
+    explicit test. Used in a filter, a NULL amount is dropped, and the plain comparison
+    is pushed down to the Parquet scan.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce((c > F.lit(0.0)) & ~F.isnan(c), F.lit(False))
+    return (c > F.lit(0.0)) & ~F.isnan(c)
 
 
 def round_money(c: Column | str) -> Column:

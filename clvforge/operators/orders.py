@@ -35,7 +35,7 @@ def order_quarantine(orders: DataFrame) -> DataFrame:
         .when(amt == F.lit(0.0), "zero_amount")
         .otherwise("negative_amount")
     )
-    return orders.where(~is_positive_amount(amt)).withColumn("reason", reason)
+    return orders.where(~F.coalesce(is_positive_amount(amt), F.lit(False))).withColumn("reason", reason)
 
 
 def normalize_currency_codes(orders: DataFrame, rates: DataFrame) -> DataFrame:

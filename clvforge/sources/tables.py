@@ -45,10 +45,24 @@ def with_retries(
             sleep(delay_seconds)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A source of one or two unsplittable files (a single Parquet row group) is read by
+    one task, and every narrow step after it -- parsing, trimming, the rate lookup --
+    would run in that task too. Such an input is small, so a round-robin shuffle to the
+    core count is cheap. A large table already has many splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _scan(spark: SparkSession, path: str, fmt: str, schema, source: str, retries: int, delay_seconds: float) -> DataFrame:
     def resolve() -> DataFrame:
         df = spark.read.format(fmt).load(path)
-        return require_columns(df, schema, source)
+        return spread_small_input(require_columns(df, schema, source))
 
     return with_retries(resolve, retries, delay_seconds, what=f"reading {source}")
 
