@@ -7,11 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clvforge") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no web UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "clvforge") -> SparkSession:
+    """A session configured the way the jobs expect: UTC, adaptive execution, no web UI.
+
+    Pass ``master=None`` when the application is submitted to a cluster, which then
+    supplies the master and its own partition settings.
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
