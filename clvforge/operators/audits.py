@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from clvforge.functions.text import ascii_blank
 
 log = logging.getLogger(__name__)
 
+AUDIT_THREADS = 4
+
 
 def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
     """Customer ids held by more than one raw row; NULL ids group together."""
@@ -127,15 +130,20 @@ def run_exploration_audits(spark: SparkSession, customers: DataFrame, orders: Da
     """Run every audit on its own and report how many rows each flags.
 
     Each audit is counted by Spark in a job of its own, so one failing audit is logged
-    and reported with a NULL count without hiding the others. Only the eleven counts
-    reach the driver.
+    and reported with a NULL count without hiding the others. The jobs are submitted
+    from a few threads so that small audits share the cluster instead of queueing.
+    Only the eleven counts reach the driver.
     """
-    results = []
-    for name, build in exploration_audits(customers, orders, rates).items():
+    audits = exploration_audits(customers, orders, rates)
+
+    def count(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int | None]:
+        name, build = item
         try:
-            flagged = build().count()
+            return name, build().count()
         except Exception:
             log.exception("audit %s failed", name)
-            flagged = None
-        results.append((name, flagged))
+            return name, None
+
+    with ThreadPoolExecutor(max_workers=AUDIT_THREADS) as pool:
+        results = list(pool.map(count, audits.items()))
     return spark.createDataFrame(results, AUDIT_COUNT_SCHEMA)

@@ -71,17 +71,34 @@ def top_customers_by_value(clv: DataFrame, k: int = 100) -> DataFrame:
 
 
 def clv_rank_in_cohort(clv: DataFrame) -> DataFrame:
-    """Each customer's rank (ties share, gaps follow) and value share within their cohort."""
-    rows = clv.where(F.col("customer_cohort").isNotNull())
-    by_value = Window.partitionBy("customer_cohort").orderBy(F.col("lifetime_value_usd").desc())
-    whole = Window.partitionBy("customer_cohort")
-    total = F.sum("lifetime_value_usd").over(whole)
-    return rows.select(
-        "customer_id",
-        "customer_cohort",
-        "lifetime_value_usd",
-        F.rank().over(by_value).alias("cohort_rank"),
-        F.when(total != F.lit(0.0), F.col("lifetime_value_usd") / total).alias("cohort_share"),
+    """Each customer's rank (ties share, gaps follow) and value share within their cohort.
+
+    A cohort may hold a large share of all customers, so no task ranks a whole cohort:
+    customers get their global position in (cohort, value descending, id) order from a
+    range-partitioned sort, a tie group's rank is its first position minus the cohort's
+    first position plus one, and those two minimums and the cohort totals are
+    aggregates that combine map-side.
+    """
+    rows = clv.where(F.col("customer_cohort").isNotNull()).select(
+        "customer_id", "customer_cohort", "lifetime_value_usd"
+    )
+    order = [F.col("customer_cohort").asc(), F.col("lifetime_value_usd").desc(), F.col("customer_id").asc()]
+    positioned = with_sort_position(rows, order, "_pos")
+    tie_start = positioned.groupBy("customer_cohort", "lifetime_value_usd").agg(F.min("_pos").alias("_tie_start"))
+    cohorts = positioned.groupBy("customer_cohort").agg(
+        F.min("_pos").alias("_cohort_start"), F.sum("lifetime_value_usd").alias("_cohort_total")
+    )
+    total = F.col("_cohort_total")
+    return (
+        positioned.join(tie_start, ["customer_cohort", "lifetime_value_usd"])
+        .join(cohorts, "customer_cohort")
+        .select(
+            "customer_id",
+            "customer_cohort",
+            "lifetime_value_usd",
+            (F.col("_tie_start") - F.col("_cohort_start") + 1).cast("int").alias("cohort_rank"),
+            F.when(total != F.lit(0.0), F.col("lifetime_value_usd") / total).alias("cohort_share"),
+        )
     )
 
 
@@ -182,21 +199,24 @@ def rfm_segments(dimension: DataFrame, fact: DataFrame, bins: int = 5) -> DataFr
         .where(F.col("_day").isNotNull())
         .join(dimension.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_semi")
     )
-    per_customer = counted.groupBy("customer_id").agg(
-        F.max("_day").alias("_last_day"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("usd_amount").alias("monetary"),
+    checkpoint_root(counted.sparkSession)
+    per_customer = (
+        counted.groupBy("customer_id")
+        .agg(
+            F.max("_day").alias("_last_day"),
+            F.count_distinct("order_id").alias("frequency"),
+            F.sum("usd_amount").alias("monetary"),
+        )
+        .checkpoint(eager=True)
     )
     # One scalar: the latest counted order day over everyone.
-    last_day = counted.agg(F.max("_day")).first()[0]
+    last_day = per_customer.agg(F.max("_last_day")).first()[0]
     measures = per_customer.select(
         "customer_id",
         F.datediff(F.date_add(F.lit(last_day), 1), "_last_day").alias("recency_days"),
         "frequency",
         "monetary",
     )
-    checkpoint_root(measures.sparkSession)
-    measures = measures.checkpoint(eager=True)
     total = measures.count()
     cid = F.col("customer_id").asc()
     scored = measures
@@ -205,7 +225,9 @@ def rfm_segments(dimension: DataFrame, fact: DataFrame, bins: int = 5) -> DataFr
         ("f_score", F.col("frequency").asc()),
         ("m_score", F.col("monetary").asc()),
     ):
-        positioned = with_sort_position(measures.select("customer_id", *_measure_cols(name)), [worst_first, cid], "_pos")
+        positioned = with_sort_position(
+            measures.select("customer_id", *_measure_cols(name)), [worst_first, cid], "_pos", stable_input=True
+        )
         score = (F.lit(1) + F.floor(F.lit(bins) * (F.col("_pos") - 1) / F.lit(total))).cast("int")
         scored = scored.join(positioned.select("customer_id", score.alias(name)), "customer_id")
     return scored.select(
