@@ -39,11 +39,22 @@ def contact_links(dimension: DataFrame, placeholder: str = DEFAULT_EMAIL_PLACEHO
     return phones.unionByName(emails).distinct()
 
 
+def shared_links(links: DataFrame) -> DataFrame:
+    """Links whose contact value is held by two or more customers; only these can join
+    customers. The per-contact count combines map-side, so a very common contact costs
+    one partial count per task."""
+    shared = links.groupBy("contact").agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
+    return links.join(shared.select("contact"), "contact", "left_semi")
+
+
 def connected_labels(links: DataFrame) -> DataFrame:
-    """(customer_id, label): the smallest customer id reachable through shared contacts."""
+    """(customer_id, label): the smallest customer id reachable through shared contacts.
+
+    Customers without a shared contact are absent; their label is their own id.
+    """
     spark = links.sparkSession
     checkpoint_root(spark)
-    links = links.checkpoint(eager=True)
+    links = shared_links(links).checkpoint(eager=True)
     labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     for _ in range(MAX_ROUNDS):
         contact_min = (

@@ -9,9 +9,11 @@ table is replaced whole, so a rerun after a stopped run leaves nothing behind.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clvforge.operators.customers import clean_customers
@@ -67,7 +69,6 @@ class RefreshResult:
     extract_counts: dict[str, int]
     clean_counts: dict[str, int]
     load: LoadResult
-    stages: list[tuple[str, str, int]] = field(default_factory=list)
 
     def stage_dataframe(self, spark: SparkSession) -> DataFrame:
         rows = [(t, "extract", n) for t, n in self.extract_counts.items()]
@@ -76,6 +77,15 @@ class RefreshResult:
         return spark.createDataFrame(rows, STAGE_SCHEMA)
 
 
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables from one Spark job; only the counts reach the driver."""
+    counts = None
+    for name, df in tables.items():
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = one if counts is None else counts.unionByName(one)
+    return {r.table_name: r.row_count for r in counts.collect()}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
@@ -100,7 +110,7 @@ def load_star_schema(
     try:
         for name, df in tables.items():
             write_table(df, target, name, fmt)
-        counts = {name: read_table(spark, target, name, fmt).count() for name in tables}
+        counts = row_counts({name: read_table(spark, target, name, fmt) for name in tables})
         return LoadResult("target", counts, {name: f"{target}/{name}" for name in tables})
     except Exception as exc:
         if fallback is None:
@@ -108,7 +118,7 @@ def load_star_schema(
         log.exception("writing to %s failed; falling back to CSV files in %s", target, fallback)
         for name, df in tables.items():
             write_csv(df, fallback, CSV_NAMES[name])
-        counts = {name: read_csv(spark, fallback, CSV_NAMES[name], df.schema).count() for name, df in tables.items()}
+        counts = row_counts({name: read_csv(spark, fallback, CSV_NAMES[name], df.schema) for name, df in tables.items()})
         log.info("wrote fallback CSV outputs %s", ", ".join(CSV_NAMES.values()))
         return LoadResult(
             "csv", counts, {name: f"{fallback}/{CSV_NAMES[name]}" for name in tables}, error=f"{type(exc).__name__}: {exc}"
@@ -119,14 +129,15 @@ def full_refresh_from_tables(
     raw: RawTables, target: str, fallback: str | None = None, fmt: str = "parquet"
 ) -> RefreshResult:
     """Clean resolved raw tables and publish them; see :func:`etl_full_refresh`."""
-    extract_counts = {
-        "raw_customers": raw.customers.count(),
-        "raw_orders": raw.orders.count(),
-        "exchange_rates": raw.rates.count(),
-    }
-    dimension = materialize(clean_customers(raw.customers))
-    fact = materialize(clean_orders(raw.orders, raw.rates))
-    clean_counts = {DIMENSION: dimension.count(), FACT: fact.count()}
+    extract_counts = row_counts(
+        {"raw_customers": raw.customers, "raw_orders": raw.orders, "exchange_rates": raw.rates}
+    )
+    # The two cleanings are independent Spark jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dim_job = pool.submit(materialize, clean_customers(raw.customers))
+        fact_job = pool.submit(materialize, clean_orders(raw.orders, raw.rates))
+        dimension, fact = dim_job.result(), fact_job.result()
+    clean_counts = row_counts({DIMENSION: dimension, FACT: fact})
     log.info("cleaned customers %d -> %d rows", extract_counts["raw_customers"], clean_counts[DIMENSION])
     log.info("cleaned orders %d -> %d rows", extract_counts["raw_orders"], clean_counts[FACT])
     load = load_star_schema(dimension, fact, target, fallback, fmt)

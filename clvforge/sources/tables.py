@@ -53,10 +53,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     would run in that task too. Such an input is small, so a round-robin shuffle to the
     core count is cheap. A large table already has many splits and is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the scan's partitioning leave the plan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _scan(spark: SparkSession, path: str, fmt: str, schema, source: str, retries: int, delay_seconds: float) -> DataFrame:
