@@ -8,7 +8,7 @@ adaptive execution), so a rate table that outgrows it falls back to a shuffled j
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvforge.functions.dates import iso_date_prefix, utc_date
@@ -205,3 +205,52 @@ def late_order_arrivals(orders: DataFrame, threshold_days: int = 7) -> DataFrame
         F.count_distinct("order_id").alias("late_orders"),
     )
 
+
+
+def order_status_changes(orders: DataFrame) -> DataFrame:
+    """Order ids whose records carry two or more status texts: first and latest status.
+
+    The first status is that of the earliest landed record, the latest that of the last
+    one (records sharing an id and landing time are identical). NULL counts as a status.
+    Written as one aggregation, so an id re-sent very many times is combined map-side.
+    """
+    status, landed = F.col("status"), F.col("ingested_at")
+    return (
+        orders.groupBy("order_id")
+        .agg(
+            (F.count_distinct(status) + F.max(status.isNull().cast("long"))).alias("num_statuses"),
+            F.count(F.lit(1)).alias("num_records"),
+            F.min_by(status, landed).alias("first_status"),
+            F.max_by(status, landed).alias("latest_status"),
+            F.min(landed).alias("first_ingested_at"),
+            F.max(landed).alias("last_ingested_at"),
+        )
+        .where(F.col("num_statuses") > 1)
+    )
+
+
+def rate_staleness(rates: DataFrame) -> DataFrame:
+    """Per currency key: how complete its daily rate history is.
+
+    Only rows with a usable rate (not NULL, not NaN) on a valid ``yyyy-MM-dd`` date count.
+    ``missing_days`` are calendar days between the first and last rate day without one;
+    ``longest_gap_days`` is the longest run of such days. The rate table is small and
+    fixed in size, so a window per currency is cheap.
+    """
+    rate = F.col("rate_to_usd")
+    day = F.when(F.length("date") == F.lit(10), iso_date_prefix("date"))
+    days = (
+        rates.select(currency_key("currency").alias("currency_key"), day.alias("rate_day"), rate)
+        .where(F.col("currency_key").isNotNull() & F.col("rate_day").isNotNull() & rate.isNotNull() & ~F.isnan(rate))
+        .select("currency_key", "rate_day")
+        .distinct()
+    )
+    w = Window.partitionBy("currency_key").orderBy("rate_day")
+    gaps = days.withColumn("_gap", F.datediff("rate_day", F.lag("rate_day").over(w)) - 1)
+    return gaps.groupBy("currency_key").agg(
+        F.min("rate_day").alias("first_rate_date"),
+        F.max("rate_day").alias("last_rate_date"),
+        F.count(F.lit(1)).alias("rate_days"),
+        (F.datediff(F.max("rate_day"), F.min("rate_day")) + 1 - F.count(F.lit(1))).cast("int").alias("missing_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_days"),
+    )

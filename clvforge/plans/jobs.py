@@ -166,6 +166,14 @@ def audit_duplicate_order_ids_job(spark: SparkSession, data_dir: str) -> DataFra
     return orders.duplicate_order_ids(_raw(spark, data_dir).orders)
 
 
+def order_status_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_status_changes(_raw(spark, data_dir).orders)
+
+
+def rate_staleness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.rate_staleness(_raw(spark, data_dir).rates)
+
+
 def latest_order_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.latest_order_records(_raw(spark, data_dir).orders)
 

@@ -145,3 +145,21 @@ def test_row_counts_record_every_stage(spark, scratch, small_dir, cleaned):
         ("dim_customers", "load"): dimension.count(),
         ("fct_orders", "load"): fact.count(),
     }
+
+
+def test_lifetime_value_reads_the_published_tables(spark, scratch, cleaned, small_dir):
+    from clvforge.plans import jobs
+
+    dimension, fact = cleaned
+    target = fresh(scratch, "published")
+    # Publish a dimension of one customer so the report shows which tables it read.
+    one = dimension.orderBy("customer_id").limit(1)
+    etl.load_star_schema(one, fact, target)
+    report = jobs.customer_lifetime_value_job(spark, small_dir, published=target)
+    assert [r.customer_id for r in report.collect()] == [r.customer_id for r in one.collect()]
+    spark.conf.set(jobs.PUBLISHED_CONF, target)
+    try:
+        assert jobs.customer_lifetime_value_job(spark, small_dir).count() == 1
+    finally:
+        spark.conf.unset(jobs.PUBLISHED_CONF)
+    assert jobs.customer_lifetime_value_job(spark, small_dir).count() == dimension.count()
