@@ -163,3 +163,11 @@ def test_lifetime_value_reads_the_published_tables(spark, scratch, cleaned, smal
     finally:
         spark.conf.unset(jobs.PUBLISHED_CONF)
     assert jobs.customer_lifetime_value_job(spark, small_dir).count() == dimension.count()
+
+
+def test_catalog_tables_as_target(spark, cleaned):
+    dimension, fact = cleaned
+    spark.sql("CREATE DATABASE IF NOT EXISTS clvforge_published")
+    result = etl.load_star_schema(dimension, fact, "clvforge_published", fmt="table")
+    assert result.row_counts == {"dim_customers": dimension.count(), "fct_orders": fact.count()}
+    assert spark.table("clvforge_published.fct_orders").schema == fact.schema
