@@ -58,8 +58,8 @@ def deduplicate_customers(
 ) -> DataFrame:
     """Keep one whole row per customer id: the latest signup date, ties to the latest landing.
 
-    A date that does not parse counts as later than any valid one, matching the
-    original cleaning rule; ``prefer_valid_dates=True`` ranks such rows last instead.
+    A date that does not parse counts as later than any valid one, as the cleaning
+    rule defines it; ``prefer_valid_dates=True`` ranks such rows last instead.
     All rows with a NULL id form one group. Fields are never mixed across versions.
 
     The top-1-per-key window is planned with a group limit on both sides of the shuffle,

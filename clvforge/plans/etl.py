@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clvforge.operators.customers import clean_customers
+from clvforge.operators.customers import clean_customers, upsert_dim_customers
 from clvforge.operators.orders import clean_orders
 from clvforge.session import checkpoint_root
 from clvforge.sources.sinks import read_csv, read_table, write_csv, write_table
@@ -160,3 +160,19 @@ def etl_full_refresh(
     """
     raw = load_raw_tables(spark, source_dir, retries=retries, delay_seconds=delay_seconds)
     return full_refresh_from_tables(raw, target, fallback, fmt)
+
+
+def upsert_published_dimension(spark: SparkSession, target: str, batch: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Merge a delivery of customer versions into the published dim_customers table.
+
+    New ids are inserted and superseded rows replaced by the cleaning rule; other rows
+    stay as they are, and applying the same batch again leaves the table unchanged. The
+    merged table is materialised in the checkpoint folder before the old files are
+    replaced, so the job never reads a table it is overwriting. Without a transactional
+    table format the whole table is rewritten; a table format with MERGE would touch
+    only the changed rows.
+    """
+    current = read_table(spark, target, DIMENSION, fmt)
+    merged = materialize(upsert_dim_customers(current, batch))
+    write_table(merged, target, DIMENSION, fmt)
+    return read_table(spark, target, DIMENSION, fmt)

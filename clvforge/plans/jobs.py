@@ -97,10 +97,16 @@ def customer_version_history_job(spark: SparkSession, data_dir: str) -> DataFram
     return customers.customer_version_history(raw.customers, raw.feed())
 
 
-def upsert_dim_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_dim_customers_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the dimension of raw_customers, merge customer_feed into it, return the table.
+
+    The batch is applied twice; the second merge leaves the table as the first left it.
+    """
+    target = target or scratch_location(spark, "published")
     raw = _raw(spark, data_dir)
-    dimension = etl.materialize(customers.clean_customers(raw.customers))
-    return customers.upsert_dim_customers(dimension, raw.feed())
+    write_table(customers.clean_customers(raw.customers), target, etl.DIMENSION)
+    etl.upsert_published_dimension(spark, target, raw.feed())
+    return etl.upsert_published_dimension(spark, target, raw.feed())
 
 
 def customer_feed_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,3 +171,12 @@ def test_catalog_tables_as_target(spark, cleaned):
     result = etl.load_star_schema(dimension, fact, "clvforge_published", fmt="table")
     assert result.row_counts == {"dim_customers": dimension.count(), "fct_orders": fact.count()}
     assert spark.table("clvforge_published.fct_orders").schema == fact.schema
+
+
+def test_upsert_into_the_published_dimension(spark, scratch, odd_dir):
+    raw = load_raw_tables(spark, odd_dir, delay_seconds=0)
+    target = fresh(scratch, "published")
+    etl.write_table(clean_customers(raw.customers), target, "dim_customers")
+    once = sorted_rows(etl.upsert_published_dimension(spark, target, raw.feed()))
+    twice = sorted_rows(etl.upsert_published_dimension(spark, target, raw.feed()))
+    assert once == twice == sorted_rows(clean_customers(raw.customers.unionByName(raw.feed())))
