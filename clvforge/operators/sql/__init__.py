@@ -9,10 +9,15 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_statements() -> dict[str, str]:
-    """Every statement in this package, keyed by query name."""
+def statements_in(package: str) -> dict[str, str]:
+    """Every ``NAME.sql`` file of ``package``, keyed by NAME."""
     out = {}
-    for entry in resources.files(__name__).iterdir():
+    for entry in resources.files(package).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
     return dict(sorted(out.items()))
+
+
+def oracle_statements() -> dict[str, str]:
+    """Statements for the cleaning, audit and report queries and for the publishing jobs."""
+    return {**statements_in(__name__), **statements_in("clvforge.plans.sql")}
