@@ -61,6 +61,7 @@ def top_customers_by_value(clv: DataFrame, k: int = 100) -> DataFrame:
     """
     order = [F.col("lifetime_value_usd").desc(), F.col("customer_id").asc_nulls_last()]
     top = clv.orderBy(*order).limit(k)
+    # The window below sees at most k rows, so one partition is enough.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "customer_id",
@@ -188,8 +189,8 @@ def orphan_customer_summary(orders: DataFrame, customers: DataFrame, feed: DataF
 def rfm_segments(dimension: DataFrame, fact: DataFrame, bins: int = 5) -> DataFrame:
     """Recency, frequency and monetary scores 1..``bins`` for every dimension customer who bought.
 
-    Only fact rows of a dimension customer with a usable order day count. The reference
-    day is the latest such day plus one. Each score sorts the customers worst first,
+    Only fact rows of a dimension customer with a usable order day count. Recency is
+    measured from the day after the latest such day. Each score sorts the customers worst first,
     ties by customer id, and position i of n scores ``1 + floor(bins * (i - 1) / n)``.
     Positions are computed without moving all customers into one task.
     """
