@@ -26,50 +26,61 @@ def _raw(spark: SparkSession, data_dir: str):
     return load_raw_tables(spark, data_dir)
 
 
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_customers(spark, table_path(data_dir, "raw_customers"))
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_orders(spark, table_path(data_dir, "raw_orders"))
+
+
+def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_exchange_rates(spark, table_path(data_dir, "exchange_rates"))
+
+
 def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.clean_customers(_raw(spark, data_dir).customers)
+    return customers.clean_customers(_customers(spark, data_dir))
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    return orders.clean_orders(raw.orders, raw.rates)
+    return orders.clean_orders(_orders(spark, data_dir), _rates(spark, data_dir))
 
 
 # Scans --------------------------------------------------------------------------------
 
 
 def scan_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_customers(spark, table_path(data_dir, "raw_customers"))
+    return _customers(spark, data_dir)
 
 
 def scan_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_orders(spark, table_path(data_dir, "raw_orders"))
+    return _orders(spark, data_dir)
 
 
 def scan_exchange_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_exchange_rates(spark, table_path(data_dir, "exchange_rates"))
+    return _rates(spark, data_dir)
 
 
 # Customer cleaning --------------------------------------------------------------------
 
 
 def standardize_phones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir).customers
+    raw = _customers(spark, data_dir)
     return raw.select("customer_id", "load_seq", "phone", phone_digits("phone").alias("phone_std"))
 
 
 def fill_missing_emails_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir).customers
+    raw = _customers(spark, data_dir)
     return raw.select("customer_id", "load_seq", "email", filled_email("email").alias("email_filled"))
 
 
 def parse_signup_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir).customers
+    raw = _customers(spark, data_dir)
     return raw.select("customer_id", "load_seq", "signup_date", parse_iso_timestamp("signup_date").alias("signup_ts"))
 
 
 def deduplicate_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.deduplicate_customers(_raw(spark, data_dir).customers)
+    return customers.deduplicate_customers(_customers(spark, data_dir))
 
 
 def clean_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +92,7 @@ def customer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_invalid_signup_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.invalid_signup_dates(_raw(spark, data_dir).customers)
+    return customers.invalid_signup_dates(_customers(spark, data_dir))
 
 
 def email_domain_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +132,7 @@ def customer_feed_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_invalid_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.filter_invalid_orders(_raw(spark, data_dir).orders)
+    return orders.filter_invalid_orders(_orders(spark, data_dir))
 
 
 def normalize_currency_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +157,12 @@ def clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_quarantine_job(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the rows cleaning drops, with reasons, apart from the fact; return them read back."""
     location = location or scratch_location(spark, "quarantine")
-    write_table(orders.order_quarantine(_raw(spark, data_dir).orders), location, "order_quarantine")
+    write_table(orders.order_quarantine(_orders(spark, data_dir)), location, "order_quarantine")
     return read_table(spark, location, "order_quarantine")
 
 
 def duplicate_rate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.duplicate_rate_keys(_raw(spark, data_dir).rates)
+    return orders.duplicate_rate_keys(_rates(spark, data_dir))
 
 
 def rate_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,54 +176,54 @@ def conversion_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_order_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.late_order_arrivals(_raw(spark, data_dir).orders)
+    return orders.late_order_arrivals(_orders(spark, data_dir))
 
 
 def audit_duplicate_order_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.duplicate_order_ids(_raw(spark, data_dir).orders)
+    return orders.duplicate_order_ids(_orders(spark, data_dir))
 
 
 def order_status_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.order_status_changes(_raw(spark, data_dir).orders)
+    return orders.order_status_changes(_orders(spark, data_dir))
 
 
 def rate_staleness_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.rate_staleness(_raw(spark, data_dir).rates)
+    return orders.rate_staleness(_rates(spark, data_dir))
 
 
 def latest_order_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.latest_order_records(_raw(spark, data_dir).orders)
+    return orders.latest_order_records(_orders(spark, data_dir))
 
 
 # Audits -------------------------------------------------------------------------------
 
 
 def audit_duplicate_customer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicate_customer_ids(_raw(spark, data_dir).customers)
+    return audits.duplicate_customer_ids(_customers(spark, data_dir))
 
 
 def audit_duplicate_customer_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicate_customer_rows(_raw(spark, data_dir).customers)
+    return audits.duplicate_customer_rows(_customers(spark, data_dir))
 
 
 def audit_missing_emails_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.missing_emails(_raw(spark, data_dir).customers)
+    return audits.missing_emails(_customers(spark, data_dir))
 
 
 def audit_invalid_phones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.invalid_phones(_raw(spark, data_dir).customers)
+    return audits.invalid_phones(_customers(spark, data_dir))
 
 
 def audit_nonpositive_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.nonpositive_amounts(_raw(spark, data_dir).orders)
+    return audits.nonpositive_amounts(_orders(spark, data_dir))
 
 
 def audit_missing_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.missing_currency(_raw(spark, data_dir).orders)
+    return audits.missing_currency(_orders(spark, data_dir))
 
 
 def audit_missing_order_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.missing_order_dates(_raw(spark, data_dir).orders)
+    return audits.missing_order_dates(_orders(spark, data_dir))
 
 
 def audit_orphan_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,11 +237,11 @@ def audit_missing_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_status_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.status_distribution(_raw(spark, data_dir).orders)
+    return audits.status_distribution(_orders(spark, data_dir))
 
 
 def audit_rate_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.rate_coverage(_raw(spark, data_dir).rates)
+    return audits.rate_coverage(_rates(spark, data_dir))
 
 
 def run_exploration_audits_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +325,7 @@ def rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_buyers_by_month(orders.filter_invalid_orders(_raw(spark, data_dir).orders))
+    return approx.approx_distinct_buyers_by_month(orders.filter_invalid_orders(_orders(spark, data_dir)))
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
