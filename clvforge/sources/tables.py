@@ -14,8 +14,6 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clvforge.sources.schemas import CUSTOMER_SCHEMA, ORDER_SCHEMA, RATE_SCHEMA, require_columns
 
@@ -53,9 +51,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A source of one or two unsplittable files (a single Parquet row group) is read by
     one task, and every narrow step after it -- parsing, trimming, the rate lookup --
     would run in that task too. Such an input is small, so a shuffle to the core count
-    is cheap. Rows are hashed on all their columns: unlike a round-robin split this is
-    repeatable when a task is retried, without sorting every partition first. A large
-    table already has many splits and is left alone.
+    is cheap. A round-robin split references no column, so column pruning and filter
+    pushdown still reach the scan; Spark sorts each partition before splitting, which
+    keeps the split repeatable when a task is retried. A large table already has many
+    splits and is left alone.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -63,10 +62,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without access to the scan's partitioning leave the plan as it is.
         return df
-    if splits >= cores:
-        return df
-    hashable = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
-    return df.repartition(cores, *hashable) if hashable else df.repartition(cores)
+    return df.repartition(cores) if splits < cores else df
 
 
 def _scan(spark: SparkSession, path: str, fmt: str, schema, source: str, retries: int, delay_seconds: float) -> DataFrame:

@@ -55,3 +55,10 @@ def test_dedup_limits_each_group_before_the_shuffle(spark, small_dir, capsys):
 def test_scan_reads_only_needed_columns(spark, small_dir, capsys):
     plan = plan_text(jobs.audit_status_distribution_job(spark, small_dir), capsys)
     assert "ReadSchema: struct<status:string>" in plan
+
+
+def test_filters_and_pruning_survive_input_spreading(spark, small_dir, capsys):
+    plan = plan_text(jobs.audit_nonpositive_amounts_job(spark, small_dir).select("order_id"), capsys)
+    scan = plan.split("Scan parquet")[-1]
+    assert "LessThanOrEqual(total_amount,0.0)" in scan.split("PushedFilters:")[1].split("\n")[0]
+    assert "ReadSchema: struct<order_id:bigint,total_amount:double>" in scan
