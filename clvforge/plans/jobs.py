@@ -15,7 +15,7 @@ from clvforge.functions.text import filled_email, phone_digits
 from clvforge.operators import approx, audits, customers, models, orders, quality, reports
 from clvforge.operators.identity import customer_identity_clusters
 from clvforge.plans import etl
-from clvforge.session import scratch_location
+from clvforge.session import published_location, scratch_location
 from clvforge.sources.sinks import read_table, write_table
 from clvforge.sources.tables import load_raw_tables, scan_customers, scan_exchange_rates, scan_orders, table_path
 
@@ -264,10 +264,8 @@ def column_quality_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports ------------------------------------------------------------------------------
 
 
-def _published(spark: SparkSession, published: str | None) -> tuple[DataFrame, DataFrame] | None:
-    location = published or spark.conf.get(PUBLISHED_CONF, None)
-    if not location:
-        return None
+def _published(spark: SparkSession, data_dir: str, published: str | None) -> tuple[DataFrame, DataFrame] | None:
+    location = published or spark.conf.get(PUBLISHED_CONF, None) or published_location(spark, data_dir)
     try:
         return read_table(spark, location, etl.DIMENSION), read_table(spark, location, etl.FACT)
     except Exception:
@@ -275,8 +273,13 @@ def _published(spark: SparkSession, published: str | None) -> tuple[DataFrame, D
 
 
 def customer_lifetime_value_job(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
-    """CLV report from the published star schema when it exists, else cleaned from raw."""
-    tables = _published(spark, published)
+    """CLV report from the published star schema when it exists, else cleaned from raw.
+
+    The star schema is looked for at ``published``, then at the location named by the
+    session setting ``spark.clvforge.published``, then where the full refresh of
+    ``data_dir`` publishes by default.
+    """
+    tables = _published(spark, data_dir, published)
     if tables is None:
         raw = _raw(spark, data_dir)
         tables = customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates)
@@ -357,22 +360,25 @@ def clv_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_full_refresh_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Full refresh into ``target`` (a fresh shared folder by default); rows read back per table."""
-    target = target or scratch_location(spark, "published")
+    """Full refresh into ``target`` (by default the source folder's published location);
+    rows read back per table."""
+    target = target or published_location(spark, data_dir)
     fallback = f"{target}/_fallback"
     result = etl.etl_full_refresh(spark, data_dir, target, fallback)
     return result.load.as_dataframe(spark)
 
 
 def etl_row_counts_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run the full refresh and return its per-stage row counts."""
+    """Run the full refresh into ``target`` (a fresh shared folder by default) and return
+    its per-stage row counts."""
     target = target or scratch_location(spark, "published")
     result = etl.etl_full_refresh(spark, data_dir, target, f"{target}/_fallback")
     return result.stage_dataframe(spark)
 
 
 def load_star_schema_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Clean the raw tables and replace both published tables at ``target``."""
+    """Clean the raw tables and replace both tables at ``target`` (a fresh shared folder
+    by default)."""
     target = target or scratch_location(spark, "published")
     raw = _raw(spark, data_dir)
     dimension = etl.materialize(customers.clean_customers(raw.customers))

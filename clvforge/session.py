@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,13 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/clvforge-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def published_location(spark: SparkSession, data_dir: str) -> str:
+    """The star-schema location the full refresh of ``data_dir`` publishes to by default.
+
+    It is stable for a source folder, so reports find the tables a refresh published;
+    every refresh replaces both tables whole.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/clvforge-published-{digest}"

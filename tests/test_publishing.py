@@ -180,3 +180,15 @@ def test_upsert_into_the_published_dimension(spark, scratch, odd_dir):
     once = sorted_rows(etl.upsert_published_dimension(spark, target, raw.feed()))
     twice = sorted_rows(etl.upsert_published_dimension(spark, target, raw.feed()))
     assert once == twice == sorted_rows(clean_customers(raw.customers.unionByName(raw.feed())))
+
+
+def test_full_refresh_publishes_where_the_report_looks(spark, scratch, odd_dir):
+    from clvforge.plans import jobs
+    from clvforge.session import published_location
+
+    counts = {r.table_name: r.row_count for r in jobs.etl_full_refresh_job(spark, odd_dir).collect()}
+    location = published_location(spark, odd_dir)
+    assert read_table(spark, location, "dim_customers").count() == counts["dim_customers"]
+    report = jobs.customer_lifetime_value_job(spark, odd_dir)
+    assert any("clvforge-published-" in path for path in report.inputFiles())
+    assert report.count() == counts["dim_customers"]
