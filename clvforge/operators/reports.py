@@ -22,22 +22,24 @@ def _orders_per_customer(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_value(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+def customer_lifetime_value(dimension: DataFrame, fact: DataFrame, ordered: bool = True) -> DataFrame:
     """Per dimension customer: fact rows placed, US-dollar lifetime value and signup cohort.
 
     Customers without orders get 0 and 0.0; fact rows of unknown or NULL customers drop
     out. The sum is rounded once to cents, halves away from zero. Highest value first,
-    then customer id.
+    then customer id; reports built on these rows pass ``ordered=False`` to skip the
+    global sort.
     """
     per_customer = _orders_per_customer(fact)
     joined = dimension.select("customer_id", "full_name", "signup_date").join(per_customer, "customer_id", "left")
-    return joined.select(
+    rows = joined.select(
         "customer_id",
         "full_name",
         F.coalesce(F.col("_orders"), F.lit(0)).cast("long").alias("total_orders_placed"),
         F.round(F.coalesce(F.col("_usd"), F.lit(0.0)), 2).alias("lifetime_value_usd"),
         signup_cohort("signup_date").alias("customer_cohort"),
-    ).orderBy(F.col("lifetime_value_usd").desc(), F.col("customer_id").asc())
+    )
+    return rows.orderBy(F.col("lifetime_value_usd").desc(), F.col("customer_id").asc()) if ordered else rows
 
 
 def cohort_value_summary(clv: DataFrame) -> DataFrame:

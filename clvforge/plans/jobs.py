@@ -272,7 +272,9 @@ def _published(spark: SparkSession, data_dir: str, published: str | None) -> tup
         return None
 
 
-def customer_lifetime_value_job(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+def customer_lifetime_value_job(
+    spark: SparkSession, data_dir: str, published: str | None = None, ordered: bool = True
+) -> DataFrame:
     """CLV report from the published star schema when it exists, else cleaned from raw.
 
     The star schema is looked for at ``published``, then at the location named by the
@@ -283,19 +285,19 @@ def customer_lifetime_value_job(spark: SparkSession, data_dir: str, published: s
     if tables is None:
         raw = _raw(spark, data_dir)
         tables = customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates)
-    return reports.customer_lifetime_value(*tables)
+    return reports.customer_lifetime_value(*tables, ordered=ordered)
 
 
 def cohort_value_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cohort_value_summary(customer_lifetime_value_job(spark, data_dir))
+    return reports.cohort_value_summary(customer_lifetime_value_job(spark, data_dir, ordered=False))
 
 
 def top_customers_by_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers_by_value(customer_lifetime_value_job(spark, data_dir))
+    return reports.top_customers_by_value(customer_lifetime_value_job(spark, data_dir, ordered=False))
 
 
 def clv_rank_in_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.clv_rank_in_cohort(customer_lifetime_value_job(spark, data_dir))
+    return reports.clv_rank_in_cohort(customer_lifetime_value_job(spark, data_dir, ordered=False))
 
 
 def customer_order_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +338,7 @@ def approx_order_value_quantiles_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_clv_deciles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_clv_deciles(customer_lifetime_value_job(spark, data_dir))
+    return approx.approx_clv_deciles(customer_lifetime_value_job(spark, data_dir, ordered=False))
 
 
 def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
