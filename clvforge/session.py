@@ -32,22 +32,28 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
     )
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, or one under the warehouse.
 
-    When the session names none, a folder under the session's warehouse location is
-    registered instead, since the warehouse is storage that every executor can reach.
+    The warehouse is storage that every executor can reach, so it stands in when the
+    session names no checkpoint folder. Unlike the checkpoint directory Spark registers
+    (which adds a folder per application), this path is the same for every run.
     """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if configured:
+        return configured.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory, registering :func:`shared_root` if it has none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{warehouse.rstrip('/')}/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    root = shared_root(spark)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -59,8 +65,11 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 def published_location(spark: SparkSession, data_dir: str) -> str:
     """The star-schema location the full refresh of ``data_dir`` publishes to by default.
 
-    It is stable for a source folder, so reports find the tables a refresh published;
-    every refresh replaces both tables whole.
+    It is stable for a source folder and library version, so reports find the tables a
+    refresh published, and a release with other cleaning rules never reads tables an
+    earlier one wrote. Every refresh replaces both tables whole.
     """
+    from clvforge import __version__
+
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/clvforge-published-{digest}"
+    return f"{shared_root(spark)}/clvforge-published-{__version__}-{digest}"
