@@ -2,8 +2,9 @@
 
 Connected components are found by minimum-label propagation over the bipartite graph
 of customers and contact values. Each round takes, per contact value, the smallest
-label among its customers, and gives every customer the smallest label among its
-contact values. Rows per round grow with customers plus links, never with pairs of
+label among its customers, gives every customer the smallest label among its contact
+values, and then lets every customer take its label's own label (pointer jumping), so
+long chains shrink by half each round instead of by one link. Rows per round grow with customers plus links, never with pairs of
 customers, so a contact shared by a very large group costs one aggregate, not its
 square. Each round's labels are checkpointed so the lineage stays short.
 """
@@ -17,8 +18,8 @@ from clvforge.functions.text import DEFAULT_EMAIL_PLACEHOLDER
 from clvforge.session import checkpoint_root
 
 MIN_PHONE_DIGITS = 8
-# Propagation needs about as many rounds as the longest chain; reaching this bound
-# means the input is not what the job was designed for, so it stops with an error.
+# With pointer jumping the rounds grow with the logarithm of the longest chain; reaching
+# this bound means the input is not what the job was designed for, so it stops.
 MAX_ROUNDS = 10_000
 
 
@@ -63,13 +64,22 @@ def connected_labels(links: DataFrame) -> DataFrame:
         proposed = links.join(contact_min, "contact").groupBy("customer_id").agg(
             F.min("contact_label").alias("proposed")
         )
+        propagated = labels.join(proposed, "customer_id", "left").select(
+            "customer_id",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
+        )
+        # Pointer jumping: also take the label of one's label, which halves chains each round.
+        targets = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("_label_of_label"))
         updated = (
-            labels.join(proposed, "customer_id", "left")
+            propagated.join(targets, "label", "left")
             .select(
                 "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.col("proposed") < F.col("label")).alias("_changed"),
+                "_old",
+                F.least(F.col("label"), F.coalesce(F.col("_label_of_label"), F.col("label"))).alias("label"),
             )
+            .withColumn("_changed", F.col("label") < F.col("_old"))
+            .drop("_old")
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

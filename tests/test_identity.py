@@ -75,3 +75,12 @@ def test_matches_brute_force_on_real_tables(spark, odd_dir):
     dimension = clean_customers(load_raw_tables(spark, odd_dir).customers)
     rows = [(r.customer_id, r.email, r.phone) for r in dimension.select("customer_id", "email", "phone").collect()]
     assert as_map(customer_identity_clusters(dimension)) == brute_force(rows)
+
+
+def test_long_chain(spark):
+    # A made-up chain of 40 customers, each sharing a phone with the next one.
+    # Odd members share the email of the one before; even members share the phone of the one before.
+    rows = [(100 + i, f"c{i}@x.com" if i % 2 == 0 else f"c{i - 1}@x.com", f"{20000000 + (i + 1) // 2:08d}") for i in range(40)]
+    got = as_map(customer_identity_clusters(spark.createDataFrame(rows, DIM)))
+    assert got == brute_force(rows)
+    assert set(got.values()) == {(100, 40)}
