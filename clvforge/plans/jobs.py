@@ -16,7 +16,7 @@ from clvforge.operators import approx, audits, customers, models, orders, qualit
 from clvforge.operators.identity import customer_identity_clusters
 from clvforge.plans import etl
 from clvforge.session import published_location, scratch_location
-from clvforge.sources.sinks import read_table, write_table
+from clvforge.sources.sinks import is_missing_path, read_table, write_table
 from clvforge.sources.tables import load_raw_tables, scan_customers, scan_exchange_rates, scan_orders, table_path
 
 PUBLISHED_CONF = "spark.clvforge.published"
@@ -268,8 +268,10 @@ def _published(spark: SparkSession, data_dir: str, published: str | None) -> tup
     location = published or spark.conf.get(PUBLISHED_CONF, None) or published_location(spark, data_dir)
     try:
         return read_table(spark, location, etl.DIMENSION), read_table(spark, location, etl.FACT)
-    except Exception:
-        return None
+    except Exception as exc:
+        if is_missing_path(exc):
+            return None
+        raise
 
 
 def customer_lifetime_value_job(

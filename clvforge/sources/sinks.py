@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # CSV settings that keep text exact: quotes escaped by doubling, surrounding spaces kept,
@@ -48,3 +49,11 @@ def write_csv(df: DataFrame, location: str, name: str) -> None:
 def read_csv(spark: SparkSession, location: str, name: str, schema) -> DataFrame:
     """Read a CSV output back with a declared schema, so '007' stays text."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(table_location(location, name))
+
+
+def is_missing_path(exc: Exception) -> bool:
+    """True when a read failed only because the table or folder does not exist."""
+    if not isinstance(exc, AnalysisException):
+        return False
+    condition = exc.getCondition() if hasattr(exc, "getCondition") else None
+    return condition in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND") or "PATH_NOT_FOUND" in str(exc)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clvforge.sources.sinks import is_missing_path
+
 EPOCH = "epoch"
 
 
@@ -30,8 +32,10 @@ def read_latest(spark: SparkSession, sink: str, keys: list[str], schema: T.Struc
     """The latest row per key over all epochs; an empty table if nothing was written yet."""
     try:
         log = spark.read.parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except Exception as exc:
+        if is_missing_path(exc):
+            return spark.createDataFrame([], schema)
+        raise
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_latest")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])

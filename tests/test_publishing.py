@@ -192,3 +192,12 @@ def test_full_refresh_publishes_where_the_report_looks(spark, scratch, odd_dir):
     report = jobs.customer_lifetime_value_job(spark, odd_dir)
     assert any("clvforge-published-" in path for path in report.inputFiles())
     assert report.count() == counts["dim_customers"]
+
+
+def test_missing_paths_are_told_apart_from_other_read_errors(spark, scratch):
+    from clvforge.sources.sinks import is_missing_path
+
+    with pytest.raises(Exception) as missing:
+        spark.read.parquet(fresh(scratch, "nothing-here"))
+    assert is_missing_path(missing.value)
+    assert not is_missing_path(ValueError("other"))
