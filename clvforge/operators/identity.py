@@ -1,12 +1,7 @@
 """Customer identity clusters: customers linked by shared phones or emails, through chains.
 
-Connected components are found by minimum-label propagation over the bipartite graph
-of customers and contact values. Each round takes, per contact value, the smallest
-label among its customers, gives every customer the smallest label among its contact
-values, and then lets every customer take its label's own label (pointer jumping), so
-long chains shrink by half each round instead of by one link. Rows per round grow with customers plus links, never with pairs of
-customers, so a contact shared by a very large group costs one aggregate, not its
-square. Each round's labels are checkpointed so the lineage stays short.
+The components come from :mod:`clvforge.functions.components`, whose rows grow with customers
+plus links, never with pairs of customers.
 """
 
 from __future__ import annotations
@@ -14,13 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.functions.components import component_labels
 from clvforge.functions.text import DEFAULT_EMAIL_PLACEHOLDER
-from clvforge.session import checkpoint_root
 
 MIN_PHONE_DIGITS = 8
-# With pointer jumping the rounds grow with the logarithm of the longest chain; reaching
-# this bound means the input is not what the job was designed for, so it stops.
-MAX_ROUNDS = 10_000
 
 
 def contact_links(dimension: DataFrame, placeholder: str = DEFAULT_EMAIL_PLACEHOLDER) -> DataFrame:
@@ -40,53 +32,12 @@ def contact_links(dimension: DataFrame, placeholder: str = DEFAULT_EMAIL_PLACEHO
     return phones.unionByName(emails).distinct()
 
 
-def shared_links(links: DataFrame) -> DataFrame:
-    """Links whose contact value is held by two or more customers; only these can join
-    customers. The per-contact count combines map-side, so a very common contact costs
-    one partial count per task."""
-    shared = links.groupBy("contact").agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
-    return links.join(shared.select("contact"), "contact", "left_semi")
-
-
 def connected_labels(links: DataFrame) -> DataFrame:
     """(customer_id, label): the smallest customer id reachable through shared contacts.
 
     Customers without a shared contact are absent; their label is their own id.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    links = shared_links(links).checkpoint(eager=True)
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for _ in range(MAX_ROUNDS):
-        contact_min = (
-            links.join(labels, "customer_id").groupBy("contact").agg(F.min("label").alias("contact_label"))
-        )
-        proposed = links.join(contact_min, "contact").groupBy("customer_id").agg(
-            F.min("contact_label").alias("proposed")
-        )
-        propagated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-        )
-        # Pointer jumping: also take the label of one's label, which halves chains each round.
-        targets = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("_label_of_label"))
-        updated = (
-            propagated.join(targets, "label", "left")
-            .select(
-                "customer_id",
-                "_old",
-                F.least(F.col("label"), F.coalesce(F.col("_label_of_label"), F.col("label"))).alias("label"),
-            )
-            .withColumn("_changed", F.col("label") < F.col("_old"))
-            .drop("_old")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge within {MAX_ROUNDS} rounds")
+    return component_labels(links, "customer_id", "contact")
 
 
 def customer_identity_clusters(dimension: DataFrame, placeholder: str = DEFAULT_EMAIL_PLACEHOLDER) -> DataFrame:
