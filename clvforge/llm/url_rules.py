@@ -55,7 +55,8 @@ HOST_RULES = (
 )
 #: Phrases of sites that are no use as text; they decide where no host rule fits.
 UNWANTED_PHRASES = (
-    "cheap-pills", "online-pharmacy", "online-casino", "free-slots", "payday-loans", "replica-watches", "adult-cams", "xxx-videos", "spam-farm", "link-farm",
+    "casino", "casino-win", "free-bets", "free-slots", "cheap-pills", "online-pharmacy", "payday-loans", "replica-watches",
+    "porn", "xxx", "adult-x", "adult-cams", "spam-farm", "link-farm", "ads-track", "ad-server",
 )
 PHRASE_RULES = tuple(map(phrase_rule, UNWANTED_PHRASES))
 
