@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task
 # letters, digits, and ASCII punctuation without the apostrophe, which can open a contraction.
 PLAIN_WORD = re.compile(r"(?:[A-Za-zÀ-ÖØ-öø-ÿ]|[0-9]|[!-&(-/:-@\[-`{-~])*")
 PLAIN_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordEncoder:
@@ -79,6 +80,12 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per worker process, so later tasks find the words that earlier ones met."""
+    return WordEncoder(tokenizer_json)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """One row per piece of at most ``capacity`` ids, with its task and its place in that task's
     pieces of the same length. The tokenizer file is read once and sent to the tasks."""
@@ -86,7 +93,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
         shipped = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shipped.value)
+        encoder = word_encoder(shipped.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         task = TaskContext.get().partitionId()
         places = np.zeros(capacity + 1, dtype=np.int64)
