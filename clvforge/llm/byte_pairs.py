@@ -54,7 +54,7 @@ DECODE = """
 """
 PIECES_AT_ONCE = 20_000
 TOKENS_AT_ONCE = 1_000_000
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 # The recursion takes a step per merge, so pieces beyond this many bytes, such as unspaced
 # runs of thousands of letters, go to the tokenizer library, which gives the same ids.
 LONGEST_MERGED_PIECE = 256
