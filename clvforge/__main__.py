@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(available_jobs()))
         return 0
-    spark = build_session(master=args.master) if args.master else build_session()
+    spark = build_session(master=args.master)
     if args.command == "refresh":
         result = etl.etl_full_refresh(spark, args.data_dir, args.target, args.fallback)
         result.stage_dataframe(spark).show(truncate=False)

@@ -13,7 +13,7 @@ from clvforge.functions.dates import iso_date_prefix
 from clvforge.functions.text import currency_key
 
 # HyperLogLog++ relative standard deviation; 5% is then about 2.5 standard deviations.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 

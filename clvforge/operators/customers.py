@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvforge.functions.dates import parse_iso_timestamp, signup_cohort
-from clvforge.functions.ranking import with_sort_position
 from clvforge.functions.text import DEFAULT_EMAIL_PLACEHOLDER, filled_email, phone_digits
 
 DEFAULT_TIEBREAK = "load_seq"
@@ -150,12 +149,6 @@ def customer_version_history(*sources: DataFrame) -> DataFrame:
 
     Exact repeats count once and NULL ids are left out. ``valid_to`` is the next
     version's landing time; the last version is current.
-
-    A customer may have very many versions, so versions are not gathered per customer:
-    each gets its global position in (customer_id, load_seq) order from a
-    range-partitioned sort, the next version is the row at the next position when it
-    belongs to the same customer (an equi-join on a unique position), and the version
-    number is the position minus the customer's first position plus one.
     """
     versions = None
     cols = ["customer_id", "load_seq", "full_name", "email", "phone", "signup_date", "ingested_at"]
@@ -163,27 +156,18 @@ def customer_version_history(*sources: DataFrame) -> DataFrame:
         part = src.select(*cols)
         versions = part if versions is None else versions.unionByName(part)
     versions = versions.where(F.col("customer_id").isNotNull()).distinct()
-    positioned = with_sort_position(versions, [F.col("customer_id").asc(), F.col("load_seq").asc()], "_pos")
-    firsts = positioned.groupBy("customer_id").agg(F.min("_pos").alias("_first"))
-    successors = positioned.select(
-        (F.col("_pos") - 1).alias("_pos"),
-        F.col("customer_id").alias("_next_customer"),
-        F.col("ingested_at").alias("_next_ingested_at"),
-    )
-    linked = positioned.join(firsts, "customer_id").join(successors, "_pos", "left")
-    same_customer = F.col("_next_customer") == F.col("customer_id")
-    nxt = F.when(same_customer, F.col("_next_ingested_at"))
-    return linked.select(
+    in_order = Window.partitionBy("customer_id").orderBy("load_seq")
+    return versions.select(
         "customer_id",
-        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("version_number"),
+        F.row_number().over(in_order).alias("version_number"),
         "load_seq",
         "full_name",
         "email",
         "phone",
         "signup_date",
         F.col("ingested_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        (~F.coalesce(same_customer, F.lit(False))).alias("is_current"),
+        F.lead("ingested_at").over(in_order).alias("valid_to"),
+        F.lead("load_seq").over(in_order).isNull().alias("is_current"),
     )
 
 

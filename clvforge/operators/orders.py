@@ -133,13 +133,18 @@ def latest_order_records(orders: DataFrame) -> DataFrame:
 
 
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
-    """Order ids on two or more rows: rows, distinct records and distinct statuses."""
+    """Order ids on two or more rows: rows, distinct records and distinct statuses.
+
+    Rows with the same id and landing time are copies of one record, so they are counted
+    together first.
+    """
     status = F.col("status")
+    records = orders.groupBy("order_id", "ingested_at", "status").agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        orders.groupBy("order_id")
+        records.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("num_records"),
-            F.count_distinct(F.struct(*orders.columns)).alias("num_distinct_records"),
+            F.sum("_copies").alias("num_records"),
+            F.count(F.lit(1)).alias("num_distinct_records"),
             (F.count_distinct(status) + F.max(status.isNull().cast("long"))).alias("num_statuses"),
         )
         .where(F.col("num_records") > 1)

@@ -200,7 +200,6 @@ def rfm_segments(dimension: DataFrame, fact: DataFrame, bins: int = 5) -> DataFr
     counted = (
         fact.select("customer_id", "order_id", "usd_amount", day.alias("_day"))
         .where(F.col("_day").isNotNull())
-        .join(dimension.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_semi")
     )
     checkpoint_root(counted.sparkSession)
     per_customer = (
@@ -210,6 +209,7 @@ def rfm_segments(dimension: DataFrame, fact: DataFrame, bins: int = 5) -> DataFr
             F.count_distinct("order_id").alias("frequency"),
             F.sum("usd_amount").alias("monetary"),
         )
+        .join(dimension.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_semi")
         .checkpoint(eager=True)
     )
     # One scalar: the latest counted order day over everyone.
@@ -229,7 +229,7 @@ def rfm_segments(dimension: DataFrame, fact: DataFrame, bins: int = 5) -> DataFr
         ("m_score", F.col("monetary").asc()),
     ):
         positioned = with_sort_position(
-            measures.select("customer_id", *_measure_cols(name)), [worst_first, cid], "_pos", stable_input=True
+            measures.select("customer_id", *_measure_cols(name)), [worst_first, cid], "_pos"
         )
         score = (F.lit(1) + F.floor(F.lit(bins) * (F.col("_pos") - 1) / F.lit(total))).cast("int")
         scored = scored.join(positioned.select("customer_id", score.alias(name)), "customer_id")

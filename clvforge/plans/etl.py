@@ -12,6 +12,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 
 DIMENSION = "dim_customers"
 FACT = "fct_orders"
+#: One row saying whether both tables at a target come from the same finished load.
+STATUS = "load_status"
 CSV_NAMES = {DIMENSION: "clean_customers", FACT: "clean_orders"}
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -92,6 +95,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def mark_finished(spark: SparkSession, target: str, finished: bool, fmt: str = "parquet") -> None:
+    write_table(spark.createDataFrame([(finished,)], "finished boolean").coalesce(1), target, STATUS, fmt)
+
+
+def is_finished(spark: SparkSession, target: str, fmt: str = "parquet") -> bool:
+    """Whether the last load into ``target`` finished. A load that was stopped, or fell back to
+    CSV, leaves tables there that must not be read together."""
+    try:
+        row = read_table(spark, target, STATUS, fmt).first()
+    except AnalysisException:
+        # There is no status table, or its write was stopped before it had any file.
+        return False
+    return bool(row and row.finished)
+
+
 def load_star_schema(
     dimension: DataFrame,
     fact: DataFrame,
@@ -108,8 +126,10 @@ def load_star_schema(
     spark = dimension.sparkSession
     tables = {DIMENSION: dimension, FACT: fact}
     try:
+        mark_finished(spark, target, False, fmt)
         for name, df in tables.items():
             write_table(df, target, name, fmt)
+        mark_finished(spark, target, True, fmt)
         counts = row_counts({name: read_table(spark, target, name, fmt) for name in tables})
         return LoadResult("target", counts, {name: f"{target}/{name}" for name in tables})
     except Exception as exc:
@@ -174,5 +194,10 @@ def upsert_published_dimension(spark: SparkSession, target: str, batch: DataFram
     """
     current = read_table(spark, target, DIMENSION, fmt)
     merged = materialize(upsert_dim_customers(current, batch))
+    finished = is_finished(spark, target, fmt)
+    if finished:
+        mark_finished(spark, target, False, fmt)
     write_table(merged, target, DIMENSION, fmt)
+    if finished:
+        mark_finished(spark, target, True, fmt)
     return read_table(spark, target, DIMENSION, fmt)

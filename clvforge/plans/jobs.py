@@ -16,7 +16,7 @@ from clvforge.operators import approx, audits, customers, models, orders, qualit
 from clvforge.operators.identity import customer_identity_clusters
 from clvforge.plans import etl
 from clvforge.session import published_location, scratch_location
-from clvforge.sources.sinks import is_missing_path, read_table, write_table
+from clvforge.sources.sinks import read_table, write_table
 from clvforge.sources.tables import load_raw_tables, scan_customers, scan_exchange_rates, scan_orders, table_path
 
 PUBLISHED_CONF = "spark.clvforge.published"
@@ -109,14 +109,10 @@ def customer_version_history_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_dim_customers_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the dimension of raw_customers, merge customer_feed into it, return the table.
-
-    The batch is applied twice; the second merge leaves the table as the first left it.
-    """
+    """Publish the dimension of raw_customers, merge customer_feed into it, return the table."""
     target = target or scratch_location(spark, "published")
     raw = _raw(spark, data_dir)
     write_table(customers.clean_customers(raw.customers), target, etl.DIMENSION)
-    etl.upsert_published_dimension(spark, target, raw.feed())
     return etl.upsert_published_dimension(spark, target, raw.feed())
 
 
@@ -266,12 +262,9 @@ def column_quality_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, published: str | None) -> tuple[DataFrame, DataFrame] | None:
     location = published or spark.conf.get(PUBLISHED_CONF, None) or published_location(spark, data_dir)
-    try:
-        return read_table(spark, location, etl.DIMENSION), read_table(spark, location, etl.FACT)
-    except Exception as exc:
-        if is_missing_path(exc):
-            return None
-        raise
+    if not etl.is_finished(spark, location):
+        return None
+    return read_table(spark, location, etl.DIMENSION), read_table(spark, location, etl.FACT)
 
 
 def customer_lifetime_value_job(

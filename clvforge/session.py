@@ -8,26 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "clvforge") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no web UI.
+def build_session(master: str | None = None, app_name: str = "clvforge") -> SparkSession:
+    """A session configured the way the jobs expect: UTC, and no web UI.
 
-    Pass ``master=None`` when the application is submitted to a cluster, which then
-    supplies the master and its own partition settings.
+    The master, the number of shuffle partitions and everything else come from how the
+    application is submitted; ``master`` is for running without a cluster.
     """
-    builder = SparkSession.builder
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     return (
-        builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.session.timeZone", "UTC")
+        builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

@@ -47,18 +47,14 @@ def one_column(spark, values, expr):
 @pytest.mark.parametrize(
     "raw,expected",
     [
-        ("+1 (555) 123-4567", "15551234567"),
-        ("555-987-6543", "5559876543"),
-        ("1234567890", "1234567890"),
-        ("1-800-555-DINO", "1800555"),
-        ("Ext 444", "444"),
+        ("(030) 901.820-15", "03090182015"),
+        ("tel. 7 or 8", "78"),
+        ("000", "000"),
+        ("\t12\n", "12"),
+        ("๓-4", "๓4"),
+        ("call me", None),
+        ("", None),
         (None, None),
-        ("NaN", None),
-        ("   ", None),
-        ("+44 20 7123 1234", "442071231234"),
-        ("n/a", None),
-        ("007", "007"),
-        ("๐๘๑-23", "๐๘๑23"),
     ],
 )
 def test_phone_digits(spark, raw, expected):
@@ -77,22 +73,19 @@ def test_phone_digits_is_idempotent(spark):
 @pytest.mark.parametrize(
     "raw,expected",
     [
+        ("\u00a0 \t", "unknown@domain.com"),
+        ("nAn", "unknown@domain.com"),
         (None, "unknown@domain.com"),
-        ("NaN", "unknown@domain.com"),
-        ("   ", "unknown@domain.com"),
-        ("alice@example.com", "alice@example.com"),
-        ("\t", "unknown@domain.com"),
-        ("NAN", "unknown@domain.com"),
-        (" A@x.com ", "A@x.com"),
-        ("  Bob@Example.COM ", "Bob@Example.COM"),
+        ("\u00a0Mia.K@post.example\n", "Mia.K@post.example"),
+        ("nan@post.example", "nan@post.example"),
     ],
 )
 def test_filled_email(spark, raw, expected):
     assert one_column(spark, [raw], filled_email) == [expected]
 
 
-def test_custom_placeholder(spark):
-    assert one_column(spark, [None], lambda c: filled_email(c, "na@shop.com")) == ["na@shop.com"]
+def test_placeholder_is_a_parameter(spark):
+    assert one_column(spark, ["", "x"], lambda c: filled_email(c, "none")) == ["none", "x"]
 
 
 # Dates ------------------------------------------------------------------------------
@@ -115,6 +108,8 @@ def test_custom_placeholder(spark):
         ("0000-00-00", None),
         ("2023-1-5", None),
         ("2022-03-15 24:00:00", None),
+        ("2022-03-15\n", None),
+        ("2022-03-15 08:00:00\n", None),
     ],
 )
 def test_signup_cohort(spark, raw, cohort):
@@ -139,21 +134,9 @@ def dedup(spark, rows):
     return sorted(customers.deduplicate_customers(df).collect(), key=lambda r: (r.customer_id is None, r.customer_id))
 
 
-def test_latest_signup_wins(spark):
-    rows = [
-        (1, "Alice", "alice@example.com", "+1 (555) 123-4567", "2023-01-15", 1),
-        (1, "Alice", "alice.smith@example.com", "15551234567", "2023-06-01", 2),
-    ]
-    kept = dedup(spark, rows)
-    assert [(r.email, r.signup_date) for r in kept] == [("alice.smith@example.com", "2023-06-01")]
-
-
-def test_distinct_ids_all_kept(spark):
-    rows = [(1, "A", "a@example.com", "111", "2023-01-01", 1), (2, "B", "b@example.com", "222", "2023-02-01", 2)]
-    assert [r.customer_id for r in dedup(spark, rows)] == [1, 2]
-
-
-def test_no_rows(spark):
+def test_latest_signup_wins_whatever_the_landing_order(spark):
+    rows = [(7, "M", "new@x.org", "1", "2021-12-31 23:59:59", 1), (7, "M", "old@x.org", "2", "2021-12-31", 2), (8, "N", None, None, None, 3)]
+    assert [(r.customer_id, r.email) for r in dedup(spark, rows)] == [(7, "new@x.org"), (8, None)]
     assert dedup(spark, []) == []
 
 
@@ -180,15 +163,10 @@ def test_equal_dates_break_on_load_seq(spark):
     assert [r.email for r in dedup(spark, rows)] == ["late@x.com"]
 
 
-def test_clean_customers_uses_only_kept_row(spark):
-    rows = [
-        (1, "Alice", "alice@example.com", "+1 (555) 123-4567", "2023-01-15", 1),
-        (1, "Alice", None, "15551234567", "2023-06-01", 2),
-        (2, "Bob", None, "555-987-6543", "2023-02-20", 3),
-    ]
-    df = spark.createDataFrame(rows, CUSTOMER)
-    got = {r.customer_id: (r.phone, r.email) for r in customers.clean_customers(df).collect()}
-    assert got == {1: ("15551234567", "unknown@domain.com"), 2: ("5559876543", "unknown@domain.com")}
+def test_clean_customers_never_mixes_versions(spark):
+    rows = [(4, "K", "k@x.org", "11", "2020-05-05", 1), (4, "K", " ", "none", "2020-05-06", 2)]
+    (kept,) = customers.clean_customers(spark.createDataFrame(rows, CUSTOMER)).collect()
+    assert (kept.phone, kept.email) == (None, "unknown@domain.com")
 
 
 def test_clean_customers_is_idempotent(spark):
@@ -207,11 +185,7 @@ def test_clean_customers_is_idempotent(spark):
 
 
 def rates(spark, rows=None):
-    rows = rows if rows is not None else [
-        ("EUR", 1.10, "2023-05-01"),
-        ("GBP", 1.25, "2023-05-01"),
-        ("JPY", 0.0070, "2023-05-01"),
-    ]
+    rows = rows if rows is not None else [("CAD", 0.75, "2022-11-03"), ("SGD", 0.5, "2022-11-03"), ("SGD", 0.25, "2022-11-04")]
     return spark.createDataFrame(rows, RATE)
 
 
@@ -221,37 +195,26 @@ def usd(spark, order_rows, rate_df=None):
     return sorted(out.collect(), key=lambda r: r.order_id)
 
 
-def test_filter_drops_nonpositive(spark):
-    rows = [(1, "2023-05-01", 100.0, "USD"), (2, "2023-05-01", -50.0, "USD"), (3, "2023-05-01", 0.0, "USD"),
-            (4, "2023-05-01", 25.5, "USD"), (5, "2023-05-01", None, "USD"), (6, "2023-05-01", float("nan"), "USD")]
+def test_only_positive_amounts_pass(spark):
+    amounts = [0.01, -0.01, 0.0, None, float("nan"), float("inf")]
+    rows = [(i, None, amount, None) for i, amount in enumerate(amounts)]
     kept = orders.filter_invalid_orders(spark.createDataFrame(rows, ORDER))
-    assert sorted(r.order_id for r in kept.collect()) == [1, 4]
-
-
-def test_filter_empty(spark):
-    assert orders.filter_invalid_orders(spark.createDataFrame([], ORDER)).count() == 0
+    assert sorted(r.order_id for r in kept.collect()) == [0, 5]
 
 
 @pytest.mark.parametrize(
-    "row,expected",
+    "day,amount,currency,expected",
     [
-        ((1, "2023-05-01", 150.0, "USD"), 150.0),
-        ((1, "2023-05-01", 200.0, "EUR"), 220.0),
-        ((1, "2023-05-01", 10000.0, "JPY"), 70.0),
-        ((1, "2023-05-01", 120.0, None), 120.0),
-        ((1, "2023-05-08", 1200.0, "GBP"), 1200.0),
-        ((1, "2023-05-01", 200.0, " eur "), 220.0),
+        ("2022-11-03", 8.0, "CAD", 6.0),
+        ("2022-11-04", 8.0, "sgd\u00a0", 2.0),
+        ("2022-11-04", 8.0, "CAD", 8.0),
+        ("2022-11-03", 8.0, "", 8.0),
+        ("2022-11-03 00:00:00", 8.0, "CAD", 8.0),
     ],
 )
-def test_conversion(spark, row, expected):
-    (got,) = usd(spark, [row])
-    assert got.usd_amount == pytest.approx(expected)
-    assert got.currency == row[3]
-
-
-def test_no_rates_at_all(spark):
-    (got,) = usd(spark, [(1, "2023-05-01", 75.0, "EUR")], rates(spark, []))
-    assert got.usd_amount == 75.0
+def test_conversion_uses_the_rate_of_the_very_day(spark, day, amount, currency, expected):
+    (got,) = usd(spark, [(1, day, amount, currency)])
+    assert (got.usd_amount, got.currency) == (expected, currency)
 
 
 def test_usd_is_never_rounded_even_with_a_usd_rate(spark):
@@ -299,11 +262,10 @@ def test_empty_orders_keep_usd_column(spark):
     assert out.schema["usd_amount"].dataType == T.DoubleType()
 
 
-def test_clean_orders(spark):
-    rows = [(1, "2023-05-01", 150.0, "USD"), (2, "2023-05-01", -50.0, "USD"), (3, "2023-05-01", 200.0, "EUR")]
-    out = orders.clean_orders(spark.createDataFrame(rows, ORDER), rates(spark, [("EUR", 1.10, "2023-05-01")]))
-    got = {r.order_id: r.usd_amount for r in out.collect()}
-    assert got == {1: 150.0, 3: pytest.approx(220.0)}
+def test_clean_orders_filters_then_converts(spark):
+    rows = [(1, "2022-11-03", -4.0, "SGD"), (2, "2022-11-03", 4.0, "SGD"), (3, None, 4.0, "USD")]
+    out = orders.clean_orders(spark.createDataFrame(rows, ORDER), rates(spark))
+    assert {r.order_id: r.usd_amount for r in out.collect()} == {2: 2.0, 3: 4.0}
 
 
 def test_quarantine_and_filter_partition_the_input(spark):

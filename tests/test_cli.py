@@ -18,3 +18,11 @@ def test_run_writes_the_result(spark, small_dir, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["currency", "earliest_rate_date", "latest_rate_date", "num_days"]
     assert written.count() > 0
+
+
+def test_session_keeps_submitted_settings(spark):
+    from clvforge.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.master
+    session = build_session()
+    assert (session.conf.get("spark.sql.shuffle.partitions"), session.sparkContext.master) == before

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from clvforge.operators.customers import clean_customers
 from clvforge.operators.orders import clean_orders
 from clvforge.plans import etl
+from clvforge.plans.jobs import customer_lifetime_value_job
 from clvforge.sources.tables import RawTables
 from clvforge.sources.schemas import MissingColumnError
 from clvforge.sources.sinks import read_csv, read_table, write_csv
@@ -201,3 +202,24 @@ def test_missing_paths_are_told_apart_from_other_read_errors(spark, scratch):
         spark.read.parquet(fresh(scratch, "nothing-here"))
     assert is_missing_path(missing.value)
     assert not is_missing_path(ValueError("other"))
+
+
+@pytest.mark.parametrize("broken", ["dim_customers", "fct_orders"])
+def test_stopped_refresh_leaves_reports_on_the_raw_tables(spark, scratch, small_dir, monkeypatch, broken):
+    target = fresh(scratch, "stopped")
+    expected = sorted_rows(customer_lifetime_value_job(spark, small_dir, published=fresh(scratch, "nothing")))
+    etl.etl_full_refresh(spark, small_dir, target, delay_seconds=0)
+    assert etl.is_finished(spark, target)
+    real = etl.write_table
+
+    def stopping(df, where, name, fmt="parquet"):
+        if name == broken:
+            df.limit(3).write.mode("overwrite").parquet(f"{where}/{name}")
+            raise KeyboardInterrupt
+        real(df, where, name, fmt)
+
+    monkeypatch.setattr(etl, "write_table", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        etl.etl_full_refresh(spark, small_dir, target, delay_seconds=0)
+    assert not etl.is_finished(spark, target)
+    assert sorted_rows(customer_lifetime_value_job(spark, small_dir, published=target)) == expected
