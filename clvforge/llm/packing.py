@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -37,6 +38,18 @@ PLAIN_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
 REMEMBERED_WORDS = 800_000
 
 
+class Remembered(dict):
+    """Makes the value of a key it has not met, and keeps it."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
 class WordEncoder:
     """Token ids of whole texts, remembering the ids of words it has met.
 
@@ -52,32 +65,28 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words = Remembered(self.word)
+        self.parts = Remembered(self.part)
 
     def part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            spelled = part if part.isascii() else self.byte_letters.pre_tokenize_str(part)[0][0]
-            ids = np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
-            self.parts[part] = ids
-        return ids
+        spelled = part if part.isascii() else self.byte_letters.pre_tokenize_str(part)[0][0]
+        ids = [t.id for t in self.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.parts[word.lower()]
         if PLAIN_WORD.fullmatch(word):
-            return b"".join(map(self.part, PLAIN_PARTS.findall(word.lower())))
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            return b"".join(map(self.parts.__getitem__, PLAIN_PARTS.findall(word.lower())))
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
             self.parts.clear()
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = self.word(word)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
