@@ -36,6 +36,10 @@ STEPS_PER_OCTAVE = 2
 UNSEEN = -999
 START_WEIGHTS = (0.4, 0.5, 0.1)
 LEAST_WEIGHT = 1e-6
+# Bytes left out of the 64-bit hashes, which make up most of what is moved. Words keep 56 bits.
+# Pairs keep 48: among a billion different pairs, one in 280,000 shares its count with another.
+WORD_BITS = np.uint64(2**64 - 2**8)
+PAIR_BITS = np.uint64(2**64 - 2**16)
 BLOCK = "block long, doc_ids array<long>, sizes binary, tokens binary, hashes binary"
 
 
@@ -62,7 +66,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
         ids, parts, known, total = [], [], {}, 0
 
         def block() -> pd.DataFrame:
-            hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in known), np.uint64, len(known))
+            hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in known), np.uint64, len(known)) & WORD_BITS
             row = (number, ids, packed(np.array([len(p) for p in parts])), packed(np.concatenate(parts)), packed(hashes))
             return pd.DataFrame([row], columns=["block", "doc_ids", "sizes", "tokens", "hashes"])
 
@@ -98,7 +102,7 @@ class TokenBlock:
         self.before = np.roll(self.tokens, 1)
         mixed = hashes[self.before] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.tokens]
         mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        pairs, self.pair = np.unique((mixed ^ mixed >> np.uint64(32)) & ~np.uint64(1), return_inverse=True)
+        pairs, self.pair = np.unique((mixed ^ mixed >> np.uint64(32)) & PAIR_BITS, return_inverse=True)
         keys = np.concatenate([hashes | np.uint64(1), pairs])
         own = np.concatenate([np.bincount(self.tokens[self.learned], minlength=len(hashes)), np.bincount(self.pair[self.learned], minlength=len(pairs))])
         self.order = np.argsort(keys, kind="stable")
