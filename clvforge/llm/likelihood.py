@@ -41,6 +41,7 @@ LEAST_WEIGHT = 1e-6
 WORD_BITS = np.uint64(2**64 - 2**8)
 PAIR_BITS = np.uint64(2**64 - 2**16)
 BLOCK = "block long, doc_ids array<long>, sizes binary, tokens binary, hashes binary"
+COUNTED_BLOCK = f"{BLOCK}, counts array<binary>, seen_tokens long, seen_types long"
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -143,6 +144,19 @@ def summed_counts(asked: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def with_counts(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """A block with the corpus counts of its keys, in the order of its ranges, and with its share
+    of the corpus totals."""
+    answers = answers.sort_values("range")
+    return blocks.assign(counts=[answers["counts"].tolist()], seen_tokens=answers["tokens"].sum(), seen_types=answers["types"].sum())
+
+
+def counted_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[TokenBlock, np.ndarray]]:
+    for batch in batches:
+        for row in batch.itertuples():
+            yield TokenBlock(row), np.concatenate([unpacked(c) for c in row.counts]).astype(np.int64)
+
+
 def context_range(count: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(count.astype(float))[1], CONTEXTS - 1)
 
@@ -189,46 +203,43 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     blocks = materialised(token_blocks(docs))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    answers = materialised(
-        count_requests(blocks, ranges).groupBy("range").applyInPandas(summed_counts, "range int, block long, counts binary, tokens long, types long")
+    answers = count_requests(blocks, ranges).groupBy("range").applyInPandas(
+        summed_counts, "range int, block long, counts binary, tokens long, types long"
     )
-    seen = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("types"), F.lit(0)).alias("types")).first()
+    # Blocks meet their counts once; both later passes read the two side by side.
+    counted = materialised(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(with_counts, COUNTED_BLOCK))
+    seen = counted.agg(F.coalesce(F.sum("seen_tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("seen_types"), F.lit(0)).alias("types")).first()
     n_tokens, n_types = seen.tokens, seen.types
-    together = blocks.groupBy("block").cogroup(answers.select("range", "block", "counts").groupBy("block"))
-
-    def counted(rows: pd.DataFrame, answered: pd.DataFrame) -> tuple[TokenBlock, np.ndarray]:
-        counts = [unpacked(c) for c in answered.sort_values("range")["counts"]]
-        return TokenBlock(next(rows.itertuples())), np.concatenate(counts).astype(np.int64)
 
-    def held_out_counts(rows: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
-        block, counts = counted(rows, answered)
-        word, before, pair = (c[block.learned] for c in block.for_tokens(counts - block.own))
-        after, alone = parts_of(word, before, pair, n_tokens - int(block.learned.sum()), n_types)
-        found = pd.DataFrame({"context": context_range(before), "pair": steps(after), "word": steps(alone)})
-        return found.groupby(["context", "pair", "word"]).size().reset_index(name="n")
+    def held_out_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, counts in counted_blocks(batches):
+            word, before, pair = (c[block.learned] for c in block.for_tokens(counts - block.own))
+            after, alone = parts_of(word, before, pair, n_tokens - int(block.learned.sum()), n_types)
+            found = pd.DataFrame({"context": context_range(before), "pair": steps(after), "word": steps(alone)})
+            yield found.groupby(["context", "pair", "word"]).size().reset_index(name="n")
 
-    held = together.applyInPandas(held_out_counts, "context int, pair int, word int, n long")
+    held = counted.mapInPandas(held_out_counts, "context int, pair int, word int, n long")
     # One row for each combination of three short ranges, however large the corpus.
     weights = learn_weights(held.groupBy("context", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
 
-    def scores(rows: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
-        block, counts = counted(rows, answered)
-        word, before, pair = block.for_tokens(counts)
-        after, alone = parts_of(word, before, pair, n_tokens, n_types)
-        mixture = weights[context_range(before)]
-        chance = (mixture[:, 0] * after + mixture[:, 1] * alone + mixture[:, 2]) / (n_types + 1)
-        starts = np.cumsum(block.sizes) - block.sizes
-        return pd.DataFrame({
-            "doc_id": pd.array(block.doc_ids, dtype="Int64"),
-            "held_out": block.held_out,
-            "n_tokens": block.sizes,
-            "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
-            "train_tokens": n_tokens,
-            "base_score": np.add.reduceat(np.log10((word + 1) / (n_tokens + n_types + 1)), starts),
-            "score": np.add.reduceat(np.log10(chance), starts),
-        })
-
-    return together.applyInPandas(
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, counts in counted_blocks(batches):
+            word, before, pair = block.for_tokens(counts)
+            after, alone = parts_of(word, before, pair, n_tokens, n_types)
+            mixture = weights[context_range(before)]
+            chance = (mixture[:, 0] * after + mixture[:, 1] * alone + mixture[:, 2]) / (n_types + 1)
+            starts = np.cumsum(block.sizes) - block.sizes
+            yield pd.DataFrame({
+                "doc_id": pd.array(block.doc_ids, dtype="Int64"),
+                "held_out": block.held_out,
+                "n_tokens": block.sizes,
+                "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
+                "train_tokens": n_tokens,
+                "base_score": np.add.reduceat(np.log10((word + 1) / (n_tokens + n_types + 1)), starts),
+                "score": np.add.reduceat(np.log10(chance), starts),
+            })
+
+    return counted.mapInPandas(
         scores, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
