@@ -32,6 +32,18 @@ def contact_links(dimension: DataFrame, placeholder: str = DEFAULT_EMAIL_PLACEHO
     return phones.unionByName(emails).distinct()
 
 
+def shared_contact_groups(dimension: DataFrame, placeholder: str = DEFAULT_EMAIL_PLACEHOLDER) -> DataFrame:
+    """Every phone and email that two or more customers hold, with each holder and their number."""
+    links = contact_links(dimension, placeholder)
+    sizes = links.groupBy("contact").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    return links.join(sizes, "contact").select(
+        F.substring_index("contact", ":", 1).alias("contact_type"),
+        F.expr("substring(contact, locate(':', contact) + 1)").alias("contact"),
+        "customer_id",
+        "group_size",
+    )
+
+
 def connected_labels(links: DataFrame) -> DataFrame:
     """(customer_id, label): the smallest customer id reachable through shared contacts.
 

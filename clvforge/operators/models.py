@@ -1,6 +1,8 @@
-"""Customer models trained with Spark ML on features aggregated from the order fact.
+"""Customer models trained with Spark ML on features aggregated from orders in US dollars.
 
-Features come from one per-customer aggregation of the fact as of a cutoff day, so
+``fact`` should hold real dollars only, as ``true_dollar_orders`` gives them: the published order
+fact keeps the foreign amount where a day has no rate. Features come from one per-customer
+aggregation as of a cutoff day, so
 training cost grows with customers, not with orders. Models are distributed Spark ML
 estimators; only their small fitted coefficients or centres live on the driver.
 
@@ -9,8 +11,11 @@ estimators; only their small fitted coefficients or centres live on the driver.
 * ``churn_risk_model``: logistic regression of "no order in the next ``horizon_days``",
   trained on history up to ``horizon_days`` before the last order day, then applied to
   features over the whole history.
-* ``clv_forecast``: gradient-boosted regression of log US-dollar spend in the next
+* ``clv_forecast``: Poisson regression of the mean US-dollar spend in the next
   ``horizon_days``, trained and applied the same way.
+
+Customers who have not bought yet have no history to learn from. They get the average outcome
+of those who had not bought by the cutoff.
 """
 
 from __future__ import annotations
@@ -23,8 +28,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvforge.functions.dates import iso_date_prefix
@@ -109,12 +114,19 @@ def future_outcomes(orders: DataFrame, after: dt.date, horizon_days: int) -> Dat
 
 @dataclass
 class TrainingSet:
-    """Features as of a cutoff joined to what happened in the following horizon."""
+    """Features as of a cutoff joined to what happened in the following horizon, for every customer."""
 
     rows: DataFrame
     cutoff: dt.date
     as_of: dt.date
 
+    def buyers(self) -> DataFrame:
+        return self.rows.where(F.col("frequency") > 0)
+
+    def newcomers_average(self, outcome: Column) -> float | None:
+        """Mean outcome of the customers without an order by the cutoff; None if there are none."""
+        return self.rows.where(F.col("frequency") == 0).agg(F.avg(outcome)).first()[0]
+
 
 def training_set(customers: DataFrame, orders: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> TrainingSet | None:
     """Labelled rows from ``known_customers`` and ``dated_fact`` outputs."""
@@ -122,7 +134,7 @@ def training_set(customers: DataFrame, orders: DataFrame, horizon_days: int = DE
     if as_of is None:
         return None
     cutoff = as_of - dt.timedelta(days=horizon_days)
-    feats = history_features(orders, customers, cutoff).where(F.col("frequency") > 0)
+    feats = history_features(orders, customers, cutoff)
     labelled = feats.join(future_outcomes(orders, cutoff, horizon_days), "customer_id", "left").select(
         *feats.columns,
         F.coalesce("future_orders", F.lit(0)).cast("double").alias("future_orders"),
@@ -159,7 +171,8 @@ def churn_risk_model(dimension: DataFrame, fact: DataFrame, horizon_days: int =
     ts = training_set(customers, orders, horizon_days)
     if ts is None:
         return customers.select("customer_id", F.lit(None).cast("double").alias("churn_risk"))
-    model = fit_churn_model(ts.rows)
+    model = fit_churn_model(ts.buyers())
+    newcomer = ts.newcomers_average((F.col("future_orders") == 0).cast("double"))
     current = history_features(orders, customers, ts.as_of)
     scored = model.transform(_log_features(current))
     return scored.select(
@@ -167,24 +180,25 @@ def churn_risk_model(dimension: DataFrame, fact: DataFrame, horizon_days: int =
         F.col("recency_days").cast("int").alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
         "monetary",
-        vector_to_array("probability")[1].alias("churn_risk"),
+        F.when(F.col("frequency") == 0, F.lit(1.0 if newcomer is None else newcomer)).otherwise(vector_to_array("probability")[1]).alias("churn_risk"),
     )
 
 
 def fit_spend_model(train: DataFrame) -> PipelineModel:
-    """Gradient-boosted trees on log1p of future spend.
+    """Poisson regression of future spend on the logs of the features.
 
-    Spend is heavy-tailed (one account can hold a large share of all orders), so the
-    model learns the log; predictions are turned back into dollars with expm1.
+    Its predictions are mean dollars, so they add up to about what is spent in total. A model
+    of the log of spend would fall far short, because a few customers spend most of it.
     """
-    labelled = _log_features(train).withColumn("label", F.log1p(F.greatest("future_usd", F.lit(0.0))))
     pipeline = Pipeline(
         stages=[
             _assembler([f"log_{c}" for c in FEATURES]),
-            GBTRegressor(featuresCol="features_raw", labelCol="label", maxDepth=4, maxIter=30, seed=SEED),
+            GeneralizedLinearRegression(
+                featuresCol="features_raw", labelCol="future_usd", family="poisson", link="log", regParam=0.1, maxIter=50
+            ),
         ]
     )
-    return pipeline.fit(labelled)
+    return pipeline.fit(_log_features(train))
 
 
 def clv_forecast(dimension: DataFrame, fact: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
@@ -193,13 +207,14 @@ def clv_forecast(dimension: DataFrame, fact: DataFrame, horizon_days: int = DEFA
     ts = training_set(customers, orders, horizon_days)
     if ts is None:
         return customers.select("customer_id", F.lit(None).cast("double").alias("predicted_usd"))
-    model = fit_spend_model(ts.rows)
+    model = fit_spend_model(ts.buyers())
+    newcomer = ts.newcomers_average(F.col("future_usd"))
     current = history_features(orders, customers, ts.as_of)
     scored = model.transform(_log_features(current))
     return scored.select(
         "customer_id",
         "monetary",
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_usd"),
+        F.when(F.col("frequency") == 0, F.lit(newcomer or 0.0)).otherwise(F.col("prediction")).alias("predicted_usd"),
         F.lit(horizon_days).alias("horizon_days"),
     )
 

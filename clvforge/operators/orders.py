@@ -169,8 +169,8 @@ def duplicate_rate_keys(rates: DataFrame) -> DataFrame:
     )
 
 
-def rate_gaps(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per foreign currency key and order date: valid orders that found no usable rate."""
+def _without_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """(currency_key, order_date, total_amount) of valid foreign orders that found no usable rate."""
     valid = filter_invalid_orders(orders).select(
         currency_key("currency").alias("currency_key"), "order_date", "total_amount"
     )
@@ -178,13 +178,78 @@ def rate_gaps(orders: DataFrame, rates: DataFrame) -> DataFrame:
     r = _rate_side(rates)
     usable = r.where(F.col(_RATE).isNotNull() & ~F.isnan(F.col(_RATE))).select(_RATE_KEY, _RATE_DATE).distinct()
     cond = (foreign["currency_key"] == usable[_RATE_KEY]) & (foreign["order_date"] == usable[_RATE_DATE])
+    return foreign.join(usable, cond, "left_anti")
+
+
+def rate_gaps(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per foreign currency key and order date: valid orders that found no usable rate."""
     return (
-        foreign.join(usable, cond, "left_anti")
+        _without_rate(orders, rates)
         .groupBy("currency_key", "order_date")
         .agg(F.count(F.lit(1)).alias("gap_orders"), F.sum("total_amount").alias("gap_amount"))
     )
 
 
+def with_latest_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Append to ``orders`` (currency_key, order_day, ...) the rate of the latest day up to theirs.
+
+    Usable rates of one day are averaged; carried_rate is NULL where the currency has none by
+    then. Only the distinct days of each currency are put in order, so the window stays as small
+    as a calendar however many orders there are.
+    """
+    rate = F.col("rate_to_usd")
+    usable = rates.where(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}\z") & rate.isNotNull() & ~F.isnan(rate))
+    known = usable.groupBy(currency_key("currency").alias("currency_key"), iso_date_prefix("date").alias("order_day")).agg(
+        F.avg(rate).alias("_known")
+    )
+    wanted = orders.select("currency_key", "order_day", F.lit(None).cast("double").alias("_known"))
+    days = wanted.unionByName(known).where("currency_key is not null and order_day is not null")
+    until = Window.partitionBy("currency_key").orderBy("order_day")
+    carried = (
+        days.groupBy("currency_key", "order_day")
+        .agg(F.max("_known").alias("_known"))
+        .select("currency_key", "order_day", F.last("_known", ignorenulls=True).over(until).alias("carried_rate"))
+    )
+    return orders.join(carried, ["currency_key", "order_day"], "left")
+
+
+def rate_carry_forward_impact(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per currency key and order month: what orders without a rate would be worth at the latest earlier one."""
+    gaps = _without_rate(orders, rates).withColumn("order_day", iso_date_prefix("order_date"))
+    amount, rate = F.col("total_amount"), F.col("carried_rate")
+    value = F.when(rate.isNull(), amount).otherwise(round_money(amount * rate))
+    return (
+        with_latest_rate(gaps, rates)
+        .groupBy("currency_key", F.date_format("order_day", "yyyy-MM").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("gap_rows"),
+            F.count(rate).alias("carried_rows"),
+            F.sum(amount).alias("kept_usd"),
+            F.sum(value).alias("carried_usd"),
+            F.sum(value - amount).alias("usd_change"),
+        )
+    )
+
+
+def true_dollar_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Valid orders valued in real US dollars: (order_id, customer_id, order_date, usd_amount).
+
+    Unlike the order fact, a day without a rate takes the latest earlier one, and orders that no
+    rate can value are left out, so sums never mix currencies. Models learn from these.
+    """
+    keyed = filter_invalid_orders(orders).select(
+        "order_id",
+        "customer_id",
+        "order_date",
+        "total_amount",
+        F.coalesce(currency_key("currency"), F.lit("USD")).alias("currency_key"),
+        iso_date_prefix("order_date").alias("order_day"),
+    )
+    dollars = F.when(F.col("currency_key") == "USD", F.col("total_amount")).otherwise(F.col("total_amount") * F.col("carried_rate"))
+    valued = with_latest_rate(keyed, rates).select("order_id", "customer_id", "order_date", dollars.alias("usd_amount"))
+    return valued.where("usd_amount is not null")
+
+
 def conversion_outcomes(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per currency key and valuation outcome of the order fact: rows and totals."""
     fact = clean_orders(orders, rates, with_outcome=True)
@@ -234,6 +299,27 @@ def order_status_changes(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_status_history(orders: DataFrame) -> DataFrame:
+    """Per order id, its periods of one status in landing order, and how long each one held.
+
+    Records sharing an id and landing time are copies and count once. Statuses are compared as
+    raw text, and NULL is a status like any other. The last period has no end.
+    """
+    records = orders.groupBy("order_id", "ingested_at").agg(F.first("status").alias("status"))
+    landed = Window.partitionBy("order_id").orderBy("ingested_at")
+    changed = (F.row_number().over(landed) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(landed))
+    periods = records.withColumn("_changed", changed).where("_changed")
+    valid_to = F.lead("ingested_at").over(landed)
+    return periods.select(
+        "order_id",
+        F.row_number().over(landed).alias("period_number"),
+        "status",
+        F.col("ingested_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        ((F.unix_micros(valid_to) - F.unix_micros("ingested_at")) / 1e6).alias("held_seconds"),
+    )
+
+
 def rate_staleness(rates: DataFrame) -> DataFrame:
     """Per currency key: how complete its daily rate history is.
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clvforge.functions.dates import parse_iso_timestamp
 from clvforge.functions.text import filled_email, phone_digits
 from clvforge.operators import approx, audits, customers, models, orders, quality, reports
-from clvforge.operators.identity import customer_identity_clusters
+from clvforge.operators.identity import customer_identity_clusters, shared_contact_groups
 from clvforge.plans import etl
 from clvforge.session import published_location, scratch_location
 from clvforge.sources.sinks import read_table, write_table
-from clvforge.sources.tables import load_raw_tables, scan_customers, scan_exchange_rates, scan_orders, table_path
+from clvforge.sources.tables import load_named_tables, load_raw_tables, scan_customers, scan_exchange_rates, scan_orders, table_path
 
 PUBLISHED_CONF = "spark.clvforge.published"
 
@@ -103,6 +103,10 @@ def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFr
     return customer_identity_clusters(_dimension(spark, data_dir))
 
 
+def shared_contact_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_contact_groups(_dimension(spark, data_dir))
+
+
 def customer_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return customers.customer_version_history(raw.customers, raw.feed())
@@ -136,6 +140,15 @@ def normalize_currency_codes_job(spark: SparkSession, data_dir: str) -> DataFram
     return orders.normalize_currency_codes(raw.orders, raw.rates)
 
 
+def rate_carry_forward_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return orders.rate_carry_forward_impact(raw.orders, raw.rates)
+
+
+def order_status_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_status_history(_orders(spark, data_dir))
+
+
 def lookup_exchange_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return orders.lookup_exchange_rates(raw.orders, raw.rates)
@@ -339,23 +352,32 @@ def approx_clv_deciles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return models.customer_value_clusters(
-        customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates)
+        customers.clean_customers(raw.customers), orders.true_dollar_orders(raw.orders, raw.rates)
     )
 
 
 def churn_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return models.churn_risk_model(customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates))
+    return models.churn_risk_model(customers.clean_customers(raw.customers), orders.true_dollar_orders(raw.orders, raw.rates))
 
 
 def clv_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return models.clv_forecast(customers.clean_customers(raw.customers), orders.clean_orders(raw.orders, raw.rates))
+    return models.clv_forecast(customers.clean_customers(raw.customers), orders.true_dollar_orders(raw.orders, raw.rates))
 
 
 # Publishing ---------------------------------------------------------------------------
 
 
+def named_refresh_report(spark: SparkSession, target: str, fmt: str = "parquet", **source) -> DataFrame:
+    """Refresh the star schema from catalog tables or views, then report lifetime value from it.
+
+    ``source`` holds arguments of :func:`load_named_tables`. A missing name fails before anything is written.
+    """
+    etl.full_refresh_from_tables(load_named_tables(spark, **source), target, fmt=fmt)
+    return reports.customer_lifetime_value(read_table(spark, target, etl.DIMENSION, fmt), read_table(spark, target, etl.FACT, fmt))
+
+
 def etl_full_refresh_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Full refresh into ``target`` (by default the source folder's published location);
     rows read back per table."""

@@ -45,12 +45,16 @@ def with_retries(
             sleep(delay_seconds)
 
 
-def _scan(spark: SparkSession, path: str, fmt: str, schema, source: str, retries: int, delay_seconds: float) -> DataFrame:
+def _scan(
+    spark: SparkSession, path: str, fmt: str, schema, source: str, retries: int, delay_seconds: float, options: dict[str, str] | None
+) -> DataFrame:
+    """``path`` is a catalog table or view name when ``fmt`` is "table"."""
+
     def resolve() -> DataFrame:
-        df = spark.read.format(fmt).load(path)
-        return require_columns(df, schema, source)
+        return spark.read.table(path) if fmt == "table" else spark.read.format(fmt).options(**(options or {})).load(path)
 
-    return with_retries(resolve, retries, delay_seconds, what=f"reading {source}")
+    # A missing column stays missing, so only the read is tried again.
+    return require_columns(with_retries(resolve, retries, delay_seconds, what=f"reading {source}"), schema, source)
 
 
 def scan_customers(
@@ -59,9 +63,10 @@ def scan_customers(
     fmt: str = "parquet",
     retries: int = SOURCE_RETRIES,
     delay_seconds: float = SOURCE_RETRY_DELAY_SECONDS,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """All raw customer rows; requires customer_id, full_name, email, phone, signup_date."""
-    return _scan(spark, path, fmt, CUSTOMER_SCHEMA, "customers", retries, delay_seconds)
+    return _scan(spark, path, fmt, CUSTOMER_SCHEMA, "customers", retries, delay_seconds, options)
 
 
 def scan_orders(
@@ -70,9 +75,10 @@ def scan_orders(
     fmt: str = "parquet",
     retries: int = SOURCE_RETRIES,
     delay_seconds: float = SOURCE_RETRY_DELAY_SECONDS,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """All raw order rows; requires order_id, customer_id, order_date, total_amount, currency, status."""
-    return _scan(spark, path, fmt, ORDER_SCHEMA, "orders", retries, delay_seconds)
+    return _scan(spark, path, fmt, ORDER_SCHEMA, "orders", retries, delay_seconds, options)
 
 
 def scan_exchange_rates(
@@ -81,20 +87,21 @@ def scan_exchange_rates(
     fmt: str = "parquet",
     retries: int = SOURCE_RETRIES,
     delay_seconds: float = SOURCE_RETRY_DELAY_SECONDS,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """All daily rate rows; requires currency, rate_to_usd and date."""
-    return _scan(spark, path, fmt, RATE_SCHEMA, "exchange rates", retries, delay_seconds)
+    return _scan(spark, path, fmt, RATE_SCHEMA, "exchange rates", retries, delay_seconds, options)
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw sources of one data folder, each a lazy scan."""
+    """The raw sources, each a lazy scan; ``data_dir`` is their folder unless they were read by name."""
 
     customers: DataFrame
     orders: DataFrame
     rates: DataFrame
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None
 
     def feed(self) -> DataFrame:
         """The later delivery of customer versions, with the customer schema checks."""
@@ -120,3 +127,22 @@ def load_raw_tables(
         spark=spark,
         data_dir=data_dir,
     )
+
+
+def load_named_tables(
+    spark: SparkSession,
+    customers: str = "vw_raw_customers",
+    orders: str = "vw_raw_orders",
+    rates: str = "vw_exchange_rates",
+    retries: int = SOURCE_RETRIES,
+    delay_seconds: float = SOURCE_RETRY_DELAY_SECONDS,
+) -> RawTables:
+    """The raw sources by their names in the session's catalog, tables or views."""
+    opts = {"fmt": "table", "retries": retries, "delay_seconds": delay_seconds}
+    return RawTables(
+        customers=scan_customers(spark, customers, **opts),
+        orders=scan_orders(spark, orders, **opts),
+        rates=scan_exchange_rates(spark, rates, **opts),
+        spark=spark,
+        data_dir=None,
+    )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from clvforge.operators import models
 from clvforge.operators.customers import clean_customers
-from clvforge.operators.orders import clean_orders
+from clvforge.operators.orders import true_dollar_orders
 from clvforge.sources.tables import load_raw_tables
 
 
 @pytest.fixture(scope="module")
 def cleaned(spark, data_root):
     raw = load_raw_tables(spark, f"{data_root}/sf0.01")
-    return clean_customers(raw.customers), clean_orders(raw.orders, raw.rates)
+    return clean_customers(raw.customers), true_dollar_orders(raw.orders, raw.rates)
 
 
 def _auc(pairs):
@@ -37,26 +37,35 @@ def test_churn_model_beats_chance_on_held_out_customers(cleaned):
     dimension, fact = cleaned
     customers, orders = models.known_customers(dimension), models.dated_fact(fact)
     ts = models.training_set(customers, orders)
-    rows = ts.rows.withColumn("_held_out", F.abs(F.xxhash64("customer_id")) % 5 == 0)
+    rows = ts.buyers().withColumn("_held_out", F.abs(F.xxhash64("customer_id")) % 5 == 0)
     model = models.fit_churn_model(rows.where(~F.col("_held_out")))
     scored = model.transform(models._log_features(rows.where(F.col("_held_out"))))
     pairs = [(float(r.probability[1]), int(r.future_orders == 0)) for r in scored.select("probability", "future_orders").collect()]
     assert _auc(pairs) > 0.6
 
 
-def test_spend_forecast_explains_held_out_log_spend(cleaned):
+def test_spend_forecast_beats_repeating_the_past_average(cleaned):
     dimension, fact = cleaned
     customers, orders = models.known_customers(dimension), models.dated_fact(fact)
-    ts = models.training_set(customers, orders)
-    rows = ts.rows.withColumn("_held_out", F.abs(F.xxhash64("customer_id")) % 5 == 0)
+    rows = models.training_set(customers, orders).buyers().withColumn("_held_out", F.abs(F.xxhash64("customer_id")) % 5 == 0)
     model = models.fit_spend_model(rows.where(~F.col("_held_out")))
-    held = model.transform(models._log_features(rows.where(F.col("_held_out"))))
-    scored = held.select("prediction", F.log1p("future_usd").alias("y")).collect()
-    mean_y = sum(r.y for r in scored) / len(scored)
-    residual = sum((r.prediction - r.y) ** 2 for r in scored)
-    total = sum((r.y - mean_y) ** 2 for r in scored)
-    # Better than predicting the mean log spend for everyone.
-    assert 1 - residual / total > 0.05
+    past = F.col("monetary") / F.greatest("tenure_days", F.lit(90.0)) * 90
+    held = model.transform(models._log_features(rows.where("_held_out"))).withColumn("_past", past)
+    total, spent, error, past_error = held.agg(
+        F.sum("prediction"),
+        F.sum("future_usd"),
+        F.sum(F.abs(F.col("prediction") - F.col("future_usd"))),
+        F.sum(F.abs(F.col("_past") - F.col("future_usd"))),
+    ).first()
+    assert error < past_error
+    assert 0.7 < total / spent < 1.4
+
+
+def test_customers_without_orders_get_the_newcomers_average(cleaned):
+    dimension, fact = cleaned
+    out = models.clv_forecast(dimension, fact)
+    new = out.where("monetary = 0").select("predicted_usd").distinct().collect()
+    assert len(new) == 1 and new[0].predicted_usd >= 0
 
 
 def test_training_cutoff_leaves_the_horizon_out(cleaned):

@@ -4,16 +4,18 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from clvforge.operators.customers import clean_customers
 from clvforge.operators.orders import clean_orders
-from clvforge.plans import etl
+from clvforge.operators import reports
+from clvforge.plans import etl, jobs
 from clvforge.plans.jobs import customer_lifetime_value_job
 from clvforge.sources.tables import RawTables
 from clvforge.sources.schemas import MissingColumnError
 from clvforge.sources.sinks import read_csv, read_table, write_csv
-from clvforge.sources.tables import load_raw_tables, scan_customers, with_retries
+from clvforge.sources.tables import load_raw_tables, scan_customers, scan_exchange_rates, with_retries
 
 
 def fresh(scratch, name):
@@ -223,3 +225,26 @@ def test_stopped_refresh_leaves_reports_on_the_raw_tables(spark, scratch, small_
         etl.etl_full_refresh(spark, small_dir, target, delay_seconds=0)
     assert not etl.is_finished(spark, target)
     assert sorted_rows(customer_lifetime_value_job(spark, small_dir, published=target)) == expected
+
+
+def test_refresh_from_named_views_reports_like_the_files(spark, scratch, small_dir):
+    for name in ("raw_customers", "raw_orders", "exchange_rates"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").createOrReplaceTempView(f"vw_{name}")
+    report = jobs.named_refresh_report(spark, fresh(scratch, "named"))
+    raw = load_raw_tables(spark, small_dir)
+    expected = reports.customer_lifetime_value(clean_customers(raw.customers), clean_orders(raw.orders, raw.rates))
+    assert report.collect() == expected.collect()
+
+
+def test_missing_view_fails_before_anything_is_written(spark, scratch):
+    target = fresh(scratch, "unnamed")
+    with pytest.raises(AnalysisException):
+        jobs.named_refresh_report(spark, target, customers="no_such_view", retries=0)
+    assert not os.path.exists(target)
+
+
+def test_csv_source_takes_reader_options(spark, scratch):
+    path = fresh(scratch, "rates-csv")
+    spark.createDataFrame([("EUR", 1.1, "2024-01-03")], "currency string, rate_to_usd double, date string").write.csv(path, header=True, sep=";")
+    read = scan_exchange_rates(spark, path, fmt="csv", options={"header": "true", "sep": ";", "inferSchema": "true"})
+    assert read.first().rate_to_usd == 1.1
