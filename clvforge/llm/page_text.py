@@ -3,9 +3,10 @@
 The standard library's parser streams a page's tags and text, which become lines, one for each
 block. Articles are dense in text and poor in tags; menus and link lists are the reverse. The
 text-to-tag ratios are smoothed along the page with a Gaussian, and the lines above the spread
-of the ratios form the content cluster. The region that holds most of that cluster is the
-article, and all its lines belong to the text, short ones too, except those of elements that
-are named as something else, such as a form or a list of comments.
+of the ratios form the content cluster. The text is the whole ``article`` or ``main`` element around
+the region that holds most of that cluster. Without such an element it is the smallest region
+that holds all of the cluster. All lines there belong to the text, headings and short ones too,
+except those of elements that are named as something else, such as a form or a list of comments.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ NAMED_BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 SMOOTHING = np.exp(-0.5 * np.arange(-3, 4) ** 2 / 1.5**2)
-# A region is the article when it holds this share of the content cluster's text.
+# The article is around the innermost region with this share of the content cluster's text.
 MOST_OF_CLUSTER = 0.6
 
 
@@ -55,16 +56,27 @@ class Line:
     boilerplate: bool
     parts: list[str] = field(default_factory=list)
     tags: int = 1
+    linked: int = 0
     text: str = ""
 
+    def is_prose(self) -> bool:
+        """Whether at most half of the line is link text."""
+        return 2 * self.linked <= sum(map(len, self.parts))
+
 
 class LineReader(HTMLParser):
-    """Turns a page into lines; ``parents`` has each region's enclosing region."""
+    """Turns a page into lines.
+
+    ``parents`` has each region's enclosing region, and ``articles`` the outermost ``article``
+    or ``main`` element that it is or lies in, 0 for none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, False, 0)]
         self.parents = [0]
+        self.articles = [0]
+        self.in_link = False
         self.lines = [Line(0, False)]
 
     def start_line(self) -> None:
@@ -78,17 +90,24 @@ class LineReader(HTMLParser):
         self.lines[-1].tags += 1
         if tag == "br":
             self.handle_data(" ")
+        if tag == "a":
+            self.in_link = True
         if tag not in VOID and (tag in HIDDEN or tag in BLOCKS and tag != "p"):
             top = self.open[-1]
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             named_other = tag != "body" and bool(named and NAMED_BOILERPLATE.search(named))
-            main = tag in ("article", "main") and not named_other
+            around = self.articles[top.region]
+            # An article may follow a menu that was never closed. One inside another is no new start.
+            main = tag in ("article", "main") and not named_other and not around
+            # The header of an article has its title.
+            other = named_other or tag in BOILERPLATE and not (tag == "header" and around)
             region = top.region
             if tag in REGIONS:
                 self.parents.append(region)
                 region = len(self.parents) - 1
+                self.articles.append(around or (region if tag in ("article", "main") else 0))
             hidden = tag in HIDDEN or top.hidden and tag != "body"
-            self.open.append(Element(tag, hidden, not main and (top.boilerplate or named_other or tag in BOILERPLATE), region))
+            self.open.append(Element(tag, hidden, not main and (top.boilerplate or other), region))
         if tag in BLOCKS:
             self.start_line()
 
@@ -98,6 +117,8 @@ class LineReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
+        if tag == "a" or tag in BLOCKS:
+            self.in_link = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
@@ -108,16 +129,17 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].hidden:
             self.lines[-1].parts.append(data)
+            self.lines[-1].linked += len(data) * self.in_link
 
 
-def page_lines(html: str) -> tuple[list[Line], list[int]]:
-    """The lines with text, white space turned into single spaces, and the regions' parents."""
+def page_lines(html: str) -> tuple[list[Line], list[int], list[int]]:
+    """The lines with text, white space turned into single spaces, and the regions' parents and articles."""
     reader = LineReader()
     reader.feed(html)
     reader.close()
     for line in reader.lines:
         line.text = " ".join("".join(line.parts).split())
-    return [line for line in reader.lines if line.text], reader.parents
+    return [line for line in reader.lines if line.text], reader.parents, reader.articles
 
 
 def content_cluster(lines: list[Line]) -> np.ndarray:
@@ -132,17 +154,21 @@ def content_cluster(lines: list[Line]) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """Lines of the article in page order, joined by newlines; empty if the page has none."""
-    lines, parents = page_lines(html or "")
+    lines, parents, articles = page_lines(html or "")
     lines = [line for line in lines if not line.boilerplate]
     if not lines:
         return ""
-    held = np.zeros(len(parents))
-    for line, chosen in zip(lines, content_cluster(lines)):
-        held[line.region] += len(line.text) * chosen
+    cluster = [line for line, chosen in zip(lines, content_cluster(lines)) if chosen]
+    # Links beside the article are in the cluster only because the ratios are smoothed.
+    cluster = [line for line in cluster if line.is_prose()] or cluster
+    held = np.zeros(len(parents), dtype=np.int64)
+    for line in cluster:
+        held[line.region] += len(line.text)
     # Regions are numbered as they open, so each one's children come after it.
     for region in range(len(parents) - 1, 0, -1):
         held[parents[region]] += held[region]
-    article = int(np.flatnonzero(held >= MOST_OF_CLUSTER * held[0])[-1])
+    densest = int(np.flatnonzero(held >= MOST_OF_CLUSTER * held[0])[-1])
+    article = articles[densest] or int(np.flatnonzero(held == held[0])[-1])
     inside = np.zeros(len(parents), dtype=bool)
     inside[article] = True
     for region in range(article + 1, len(parents)):

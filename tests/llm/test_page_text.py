@@ -36,6 +36,17 @@ def test_article_in_plain_divisions():
     assert main_text(page(f"<div>{links}</div><div><div>{PARAGRAPHS}</div></div><div>{links}</div>")) == "\n".join(PROSE)
 
 
+def test_all_parts_of_an_article():
+    first, second = "".join(f"<p>{p}</p>" for p in PROSE[2:] * 3), f"<p>{PROSE[2]}</p>"
+    parts = f"<section>{first}</section><section><h2>Later</h2>{second}</section>"
+    text = "\n".join([*PROSE[2:] * 3, "Later", PROSE[2]])
+    assert main_text(page(f"{MENU}<article><h1>The bridge</h1><p>In short.</p><div class='body'>{first}</div></article>")) == "\n".join(["The bridge", "In short.", *PROSE[2:] * 3])
+    assert main_text(page(f"{MENU}<article><header><h1>The bridge</h1></header>{parts}</article>")) == f"The bridge\n{text}"
+    assert main_text(page(f"<main><h1>The bridge</h1><article>{parts}</article><aside><article>{second}</article></aside></main>")) == f"The bridge\n{text}"
+    links = "".join(f"<div><a href='/{i}'>More {i}</a></div>" for i in range(12))
+    assert main_text(page(f"<div>{links}</div><div>{parts.replace('section', 'div')}</div><div>{links}</div>")) == text
+
+
 def test_broken_markup():
     assert main_text("<article><p><b>One two<br>three <p>four&nbsp; &#233; &lt;p&gt; <i>fi</i>ve") == "One two three\nfour é <p> five"
     assert main_text("no tags\n at all") == "no tags at all"
