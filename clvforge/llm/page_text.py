@@ -6,7 +6,8 @@ text-to-tag ratios are smoothed along the page with a Gaussian, and the lines ab
 of the ratios form the content cluster. The text is the whole ``article`` or ``main`` element around
 the region that holds most of that cluster. Without such an element it is the smallest region
 that holds all of the cluster. All lines there belong to the text, headings and short ones too,
-except those of elements that are named as something else, such as a form or a list of comments.
+except those of elements that are named as something else, such as a sidebar or a list of
+comments. A name does not count when the element holds most of the page's dense text.
 """
 
 from __future__ import annotations
@@ -31,14 +32,19 @@ BLOCKS = REGIONS | BOILERPLATE | {
     "figure", "figcaption", "address", "fieldset", "details", "summary", "hr", "html", "center",
 }
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
-# Words in class, id or role that mark an element as something beside the article.
+# Whole names in class, id or role that mark an element as something beside the article. Parts of
+# other names do not: "has-sidebar" is said of the element beside a sidebar.
+PLACE, KIND = "site|main|top|bottom|left|right|primary|secondary|global|mobile", "area|bar|box|buttons|container|content|form|inner|items|links|list|menu|posts|section|wrap|wrapper"
 NAMED_BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|menu|nav\w*|breadcrumbs?|header|masthead|footer|cookies?|consent|notices?|popup|modal"
-    r"|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|signup|login|widget|contentinfo|complementary|search)(?:$|[\s_-])",
+    rf"(?:(?:{PLACE})[_-])?(?:ads?|adverts?|advertisements?|advertising|sponsor(?:s|ed)?|promos?|promotions?|banner|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer"
+    rf"|cookies?|consent|(?:cookie-?)?notices?|popup|modal|share|sharing|social|related|newsletter|subscribe|signup|login|widgets?|contentinfo|complementary|search)(?:[_-](?:{KIND}))?",
     re.IGNORECASE,
 )
+# Comments are dense text too, so how much they hold says nothing about them.
+NAMED_COMMENTS = re.compile(rf"(?:comments?|disqus|replies)(?:[_-](?:{KIND}|thread))?", re.IGNORECASE)
 SMOOTHING = np.exp(-0.5 * np.arange(-3, 4) ** 2 / 1.5**2)
-# The article is around the innermost region with this share of the content cluster's text.
+# The article is around the innermost region with this share of the content cluster's text, and an
+# element with this share is no boilerplate, whatever its name.
 MOST_OF_CLUSTER = 0.6
 
 
@@ -48,12 +54,14 @@ class Element:
     hidden: bool
     boilerplate: bool
     region: int
+    named: int
 
 
 @dataclass
 class Line:
     region: int
     boilerplate: bool
+    named: int
     parts: list[str] = field(default_factory=list)
     tags: int = 1
     linked: int = 0
@@ -68,23 +76,25 @@ class LineReader(HTMLParser):
     """Turns a page into lines.
 
     ``parents`` has each region's enclosing region, and ``articles`` the outermost ``article``
-    or ``main`` element that it is or lies in, 0 for none.
+    or ``main`` element that it is or lies in, 0 for none. ``names`` has, for each element that
+    only its name marks as boilerplate, the next such element around it.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, False, 0)]
+        self.open = [Element("", False, False, 0, 0)]
         self.parents = [0]
         self.articles = [0]
+        self.names = [0]
         self.in_link = False
-        self.lines = [Line(0, False)]
+        self.lines = [Line(0, False, 0)]
 
     def start_line(self) -> None:
         top = self.open[-1]
         if self.lines[-1].parts:
-            self.lines.append(Line(top.region, top.boilerplate))
+            self.lines.append(Line(top.region, top.boilerplate, top.named))
         else:
-            self.lines[-1].region, self.lines[-1].boilerplate = top.region, top.boilerplate
+            self.lines[-1].region, self.lines[-1].boilerplate, self.lines[-1].named = top.region, top.boilerplate, top.named
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.lines[-1].tags += 1
@@ -94,20 +104,25 @@ class LineReader(HTMLParser):
             self.in_link = True
         if tag not in VOID and (tag in HIDDEN or tag in BLOCKS and tag != "p"):
             top = self.open[-1]
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            named_other = tag != "body" and bool(named and NAMED_BOILERPLATE.search(named))
             around = self.articles[top.region]
+            names = [] if tag == "body" else [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()]
+            comments = any(map(NAMED_COMMENTS.fullmatch, names))
+            # The header of an article has its title. Some sites put whole pages into one form.
+            doubtful = tag == "form" or any(NAMED_BOILERPLATE.fullmatch(n) and not (around and n.lower() == "header") for n in names)
+            other = comments or tag in BOILERPLATE and tag != "form" and not (tag == "header" and around)
             # An article may follow a menu that was never closed. One inside another is no new start.
-            main = tag in ("article", "main") and not named_other and not around
-            # The header of an article has its title.
-            other = named_other or tag in BOILERPLATE and not (tag == "header" and around)
+            fresh = tag in ("article", "main") and not around
+            named = 0 if fresh else top.named
+            if doubtful:
+                self.names.append(named)
+                named = len(self.names) - 1
             region = top.region
             if tag in REGIONS:
                 self.parents.append(region)
                 region = len(self.parents) - 1
                 self.articles.append(around or (region if tag in ("article", "main") else 0))
             hidden = tag in HIDDEN or top.hidden and tag != "body"
-            self.open.append(Element(tag, hidden, not main and (top.boilerplate or other), region))
+            self.open.append(Element(tag, hidden, other or top.boilerplate and not fresh, region, named))
         if tag in BLOCKS:
             self.start_line()
 
@@ -132,14 +147,14 @@ class LineReader(HTMLParser):
             self.lines[-1].linked += len(data) * self.in_link
 
 
-def page_lines(html: str) -> tuple[list[Line], list[int], list[int]]:
-    """The lines with text, white space turned into single spaces, and the regions' parents and articles."""
+def page_lines(html: str) -> tuple[list[Line], LineReader]:
+    """The lines with text, white space turned into single spaces, and the reader that found them."""
     reader = LineReader()
     reader.feed(html)
     reader.close()
     for line in reader.lines:
         line.text = " ".join("".join(line.parts).split())
-    return [line for line in reader.lines if line.text], reader.parents, reader.articles
+    return [line for line in reader.lines if line.text], reader
 
 
 def content_cluster(lines: list[Line]) -> np.ndarray:
@@ -152,23 +167,41 @@ def content_cluster(lines: list[Line]) -> np.ndarray:
     return chosen if chosen.any() else smooth == smooth.max()
 
 
+def held_text(lines: list[Line], places: list[int], parents: list[int]) -> np.ndarray:
+    """How much of the content cluster's text each place holds, with the places inside it."""
+    cluster = [(line, place) for line, place, chosen in zip(lines, places, content_cluster(lines)) if chosen]
+    # Links beside the article are in the cluster only because the ratios are smoothed.
+    cluster = [(line, place) for line, place in cluster if line.is_prose()] or cluster
+    held = np.zeros(len(parents), dtype=np.int64)
+    for line, place in cluster:
+        held[place] += len(line.text)
+    # Places are numbered as they open, so those inside one come after it.
+    for place in range(len(parents) - 1, 0, -1):
+        held[parents[place]] += held[place]
+    return held
+
+
+def without_named(lines: list[Line], names: list[int]) -> list[Line]:
+    """The lines outside elements named as boilerplate, unless those hold most of the dense text."""
+    if not any(line.named for line in lines):
+        return lines
+    held = held_text(lines, [line.named for line in lines], names)
+    dropped = held < MOST_OF_CLUSTER * held[0]
+    for name in range(1, len(names)):
+        dropped[name] |= dropped[names[name]]
+    return [line for line in lines if not dropped[line.named]]
+
+
 def main_text(html: str | None) -> str:
     """Lines of the article in page order, joined by newlines; empty if the page has none."""
-    lines, parents, articles = page_lines(html or "")
-    lines = [line for line in lines if not line.boilerplate]
+    lines, page = page_lines(html or "")
+    lines = without_named([line for line in lines if not line.boilerplate], page.names)
     if not lines:
         return ""
-    cluster = [line for line, chosen in zip(lines, content_cluster(lines)) if chosen]
-    # Links beside the article are in the cluster only because the ratios are smoothed.
-    cluster = [line for line in cluster if line.is_prose()] or cluster
-    held = np.zeros(len(parents), dtype=np.int64)
-    for line in cluster:
-        held[line.region] += len(line.text)
-    # Regions are numbered as they open, so each one's children come after it.
-    for region in range(len(parents) - 1, 0, -1):
-        held[parents[region]] += held[region]
+    parents = page.parents
+    held = held_text(lines, [line.region for line in lines], parents)
     densest = int(np.flatnonzero(held >= MOST_OF_CLUSTER * held[0])[-1])
-    article = articles[densest] or int(np.flatnonzero(held == held[0])[-1])
+    article = page.articles[densest] or int(np.flatnonzero(held == held[0])[-1])
     inside = np.zeros(len(parents), dtype=bool)
     inside[article] = True
     for region in range(article + 1, len(parents)):

@@ -47,6 +47,13 @@ def test_all_parts_of_an_article():
     assert main_text(page(f"<div>{links}</div><div>{parts.replace('section', 'div')}</div><div>{links}</div>")) == text
 
 
+def test_names_do_not_hide_the_article():
+    side = "<div class='sidebar'><p>Ten more bridges that you should see.</p></div>"
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<article class='post category-social'>", "</article>"), ("<div class='navy'>", "</div>"),
+                       ("<div class='widget'>", "</div>"), ("<form id='page'><div>", "</div></form>"), ("<article class='related'>", "</article>")]:
+        assert main_text(page(f"{MENU}{start}{PARAGRAPHS * 2}{end}{side}")) == "\n".join(PROSE * 2)
+
+
 def test_broken_markup():
     assert main_text("<article><p><b>One two<br>three <p>four&nbsp; &#233; &lt;p&gt; <i>fi</i>ve") == "One two three\nfour é <p> five"
     assert main_text("no tags\n at all") == "no tags at all"
