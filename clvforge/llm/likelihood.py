@@ -3,8 +3,8 @@
 The chance of a word is a mixture of how often it follows the word before it, how often it
 occurs at all, and a uniform share. How far each part is trusted depends on how often the word
 before was seen, so the mixture weights are learned for each range of that frequency, by
-expectation-maximisation on held-out counts: every block of documents in turn is predicted
-from the counts of all others (deleted interpolation).
+expectation-maximisation on held-out counts: every document in turn is predicted from the
+counts of all others (deleted interpolation).
 
 Documents are tokenised once into blocks. A block asks for the corpus counts of each of its
 different words and word pairs, not of each occurrence, so common words stay cheap to move.
@@ -116,6 +116,22 @@ class TokenBlock:
         return placed[self.tokens], placed[self.before], placed[self.words :][self.pair]
 
 
+    def without_own(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token to learn from, the same counts without its own document, and that document's size."""
+        document = np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+        def in_document(items: np.ndarray) -> np.ndarray:
+            _, place, times = np.unique(document * (items.max() + 1) + items, return_inverse=True, return_counts=True)
+            return times[place]
+
+        word, before, pair = self.for_tokens(counts)
+        own = in_document(self.tokens)
+        # Before a document's first token stands an end token, of which each document has one.
+        return tuple(
+            c[self.learned] for c in (word - own, before - np.roll(own, 1), pair - in_document(self.pair), np.repeat(self.sizes, self.sizes))
+        )
+
+
 def count_requests(blocks: DataFrame, ranges: int) -> DataFrame:
     """Each block's keys and own counts, split into ``ranges`` equal ranges of the key."""
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
@@ -161,10 +177,10 @@ def context_range(count: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(count.astype(float))[1], CONTEXTS - 1)
 
 
-def parts_of(word: np.ndarray, before: np.ndarray, pair: np.ndarray, tokens: int, types: int) -> tuple[np.ndarray, np.ndarray]:
+def parts_of(word: np.ndarray, before: np.ndarray, pair: np.ndarray, tokens: int | np.ndarray, types: int) -> tuple[np.ndarray, np.ndarray]:
     """How much likelier than the uniform share each token is after its context, and at all."""
     uniform = 1 / (types + 1)
-    return pair / np.maximum(before, 1) / uniform, word / max(tokens, 1) / uniform
+    return pair / np.maximum(before, 1) / uniform, word / np.maximum(tokens, 1) / uniform
 
 
 def steps(ratio: np.ndarray) -> np.ndarray:
@@ -213,8 +229,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def held_out_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, counts in counted_blocks(batches):
-            word, before, pair = (c[block.learned] for c in block.for_tokens(counts - block.own))
-            after, alone = parts_of(word, before, pair, n_tokens - int(block.learned.sum()), n_types)
+            word, before, pair, size = block.without_own(counts)
+            after, alone = parts_of(word, before, pair, n_tokens - size, n_types)
             found = pd.DataFrame({"context": context_range(before), "pair": steps(after), "word": steps(alone)})
             yield found.groupby(["context", "pair", "word"]).size().reset_index(name="n")
 

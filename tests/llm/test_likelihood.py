@@ -40,6 +40,17 @@ def test_weights_follow_the_held_out_counts():
     assert weights[3][0] > 0.99 and weights[5][0] < 0.01 and weights.sum(axis=1) == pytest.approx(1)
 
 
+def test_weights_do_not_depend_on_the_blocks(spark, monkeypatch):
+    learned, real = [], lm.learn_weights
+    monkeypatch.setattr(lm, "learn_weights", lambda held: learned.append(real(held.sort_values(["context", "pair", "word"]))) or learned[-1])
+    # Each word has one successor, so the word before tells nearly everything.
+    docs = spark.createDataFrame([(i, " ".join(f"w{(i + k) % 50}" for k in range(20))) for i in range(300)], "doc_id long, text string")
+    for parts in (1, 8):
+        lm.score_texts(docs.repartition(parts)).count()
+    assert learned[0] == pytest.approx(learned[1], abs=1e-4)
+    assert learned[0][7][0] > 0.9
+
+
 def test_documents_table_and_held_out_gain(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text").collect()]
