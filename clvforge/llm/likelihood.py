@@ -36,10 +36,9 @@ STEPS_PER_OCTAVE = 2
 UNSEEN = -999
 START_WEIGHTS = (0.4, 0.5, 0.1)
 LEAST_WEIGHT = 1e-6
-# Bytes left out of the 64-bit hashes, which make up most of what is moved. Words keep 56 bits.
-# Pairs keep 48: among a billion different pairs, one in 280,000 shares its count with another.
+# Words keep 56 bits of their hashes, and pairs all but the one that tells them from words.
 WORD_BITS = np.uint64(2**64 - 2**8)
-PAIR_BITS = np.uint64(2**64 - 2**16)
+PAIR_BITS = np.uint64(2**64 - 2)
 BLOCK = "block long, doc_ids array<long>, sizes binary, tokens binary, hashes binary"
 COUNTED_BLOCK = f"{BLOCK}, counts array<binary>, seen_tokens long, seen_types long"
 
