@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvforge.llm.exact_duplicates import exact_duplicate_groups
@@ -21,11 +21,31 @@ from clvforge.session import scratch_location
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+ROW = "clvforge_row"
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``; a null doc_id always stays."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, written so that the numbers stay the same."""
+    written = scratch_location(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(written)
+    return spark.read.parquet(written)
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """(doc_id, text) with the row's number as doc_id, since ids may be missing or repeated."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The first row of each group, by ``order`` and then by doc_id, where a missing one comes last.
+
+    ``groups`` has (number, group) of every row. The result has no numbers.
+    """
+    places = rows.select(ROW, F.struct(*order, F.col("doc_id").isNull(), "doc_id", ROW).alias("place")).join(groups.toDF(ROW, "group"), ROW)
+    firsts = places.groupBy("group").agg(F.min("place")[ROW].alias(ROW))
+    # Far fewer rows go than stay, so those are the ones to look up.
+    dropped = groups.toDF(ROW, "group").select(ROW).join(firsts, ROW, "left_anti")
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +55,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keeps the longest."""
-    return without(docs, exact_duplicate_groups(docs).where("not kept"))
+    """Of rows whose texts are equal but for white space, keeps one with the longest text."""
+    rows = numbered(spark, docs)
+    groups = exact_duplicate_groups(by_row(rows)).select("doc_id", "keep_id")
+    return first_of_each(rows, groups, -F.length(F.coalesce("text", F.lit("")))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_DISTANCE)
-    return without(docs, groups.where("doc_id <> component_id"))
+    """Keeps the row with the smallest id of each near-duplicate group."""
+    rows = numbered(spark, docs)
+    groups = near_duplicate_groups(by_row(rows), SHINGLE_WORDS, MAX_DISTANCE).select("doc_id", "component_id")
+    return first_of_each(rows, groups).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
