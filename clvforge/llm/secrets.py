@@ -3,14 +3,16 @@
 Assignments to secret-sounding names, cloud access keys and long hexadecimal strings are
 reported wherever they stand. An account name, a random-looking string or a server address
 alone says little, so such a weak candidate is reported only when its counterparts lie within
-the same scope, a stretch of text around it: an account name with a secret, a random string
-with an account name, an address with both. Finding them is an interval join on sorted spans.
+the same scope: an account name with a secret, a random string with an account name, an
+address with both. The scope is the paragraph or block of settings, which blank lines end, and
+a stretch of text around the candidate beyond it. Finding them is an interval join on sorted spans.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,8 @@ ENDPOINT = re.compile(r"""\b(?:https?|ftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mon
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "account", "random", "endpoint")
 BASE_KINDS = KINDS[:3]
+# Characters around a candidate that belong to its scope in any case. White space that is longer
+# than this ends a block like a blank line.
 SCOPE = 200
 REDACTED = "[redacted]"
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -38,14 +42,27 @@ Span = tuple[int, int]
 
 
 def looks_random(value: str) -> bool:
-    """Capitals, small letters and digits, changing between them often."""
+    """At least two of capitals, small letters and digits, changing between them often."""
     kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" for c in value if c.isalnum()]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    return len(set(kinds)) == 3 and 4 * changes >= len(kinds)
+    return len(set(kinds)) >= 2 and 4 * changes >= len(kinds)
 
 
-def near(spans: list[Span], others: list[Span], scope: int) -> list[Span]:
-    """The ``spans`` with one of ``others``, not itself, at most ``scope`` characters away.
+def scopes(text: str, scope: int) -> Callable[[Span], Span]:
+    """Gives a span's scope: its block, and ``scope`` characters to both sides at least."""
+    gaps = [m.span() for m in re.finditer(rf"\n[^\S\n]*\n|\s{{{scope + 1},}}", text)]
+    starts, ends = [s for s, _ in gaps], [e for _, e in gaps]
+
+    def around(span: Span) -> Span:
+        before, after = bisect_right(ends, span[0]), bisect_left(starts, span[1])
+        low, high = ends[before - 1] if before else 0, starts[after] if after < len(starts) else len(text)
+        return min(low, span[0] - scope), max(high, span[1] + scope)
+
+    return around
+
+
+def near(spans: list[Span], others: list[Span], around: Callable[[Span], Span]) -> list[Span]:
+    """The ``spans`` with one of ``others``, not itself, in the scope that ``around`` gives.
 
     ``others`` are sorted by start. The one that reaches furthest among those starting before
     the scope ends decides, so long lists cost one search each.
@@ -54,10 +71,11 @@ def near(spans: list[Span], others: list[Span], scope: int) -> list[Span]:
     for _, end in others:
         reach.append(max(end, reach[-1]) if reach else end)
     out = []
-    for start, end in spans:
-        after = bisect_right(starts, end + scope)
-        if after and reach[after - 1] >= start - scope:
-            out.append((start, end))
+    for span in spans:
+        low, high = around(span)
+        after = bisect_right(starts, high)
+        if after and reach[after - 1] >= low:
+            out.append(span)
     return out
 
 
@@ -84,10 +102,11 @@ def find_secrets(text: str | None, scope: int = SCOPE) -> list[tuple[str, int, i
         names = sorted(accounts + found["access"])
         random = apart([m.span() for m in RANDOM.finditer(text) if looks_random(m[0])], sorted(clear + accounts))
         secrets = sorted(random + found["assign"] + found["hex"])
-        found["account"] = near(accounts, secrets, scope)
-        found["random"] = near(random, names, scope)
+        around = scopes(text, scope)
+        found["account"] = near(accounts, secrets, around)
+        found["random"] = near(random, names, around)
         endpoints = apart([m.span() for m in ENDPOINT.finditer(text)], sorted(clear + random))
-        found["endpoint"] = near(near(endpoints, names, scope), secrets, scope)
+        found["endpoint"] = near(near(endpoints, names, around), secrets, around)
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(((k, *span) for k, spans in found.items() for span in spans), key=lambda s: (s[1], order[s[0]], s[2]))
 

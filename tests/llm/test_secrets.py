@@ -43,6 +43,15 @@ def test_weak_parts_need_each_other():
     assert kinds(f"{KEY} and {RANDOM}") == ["access", "random"]
 
 
+def test_parts_of_one_block_belong_together():
+    small = "k3v9x2mq7t4zr8w1pn6yj5hb0gc2sd4f"
+    assert kinds(f"{KEY} {small}") == ["access", "random"]
+    settings_between = "".join(f"option_{i} = on\n" for i in range(40))
+    assert kinds(f"login = bob.smith\n{settings_between}value = {RANDOM}\n") == ["account", "random"]
+    assert kinds(f"login = bob.smith\n\n{settings_between}\nvalue = {RANDOM}\n") == []
+    assert kinds(f"{KEY} internationalization-of-software-1") == ["access"]
+
+
 def test_redaction_covers_overlapping_spans():
     assert sc.redact("a token=abcdef b", sc.find_secrets("a token=abcdef b")) == "a [redacted] b"
     value = "0123456789abcdef" * 2
