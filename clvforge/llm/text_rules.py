@@ -24,8 +24,6 @@ SMOOTHING = 1.0
 # Trusted text scores a little above zero. Text that is this far below it is made of words and
 # pairs that the trusted documents hardly use.
 LEAST_LIKENESS = -0.1
-# Trusted documents taken at most, chosen by a hash of doc_id.
-TRUSTED_DOCUMENTS = 20_000
 
 
 def words_of(text: Column) -> Column:
@@ -105,10 +103,12 @@ def bucket_of(ngram: Column) -> Column:
 def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with an array: each bucket's log-likelihood ratio, trusted against raw.
 
-    Counts cover every document of ``docs`` (doc_id, hashes). ``trusted`` (doc_id) is bounded by
-    its caller, so it can go to every task. Without trusted text all weights are 0.
+    Counts cover every document of ``docs`` (doc_id, text) and all of those in ``trusted``
+    (doc_id, each once). Without trusted text all weights are 0.
     """
-    marked = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    # Texts are hashed after the join, since they take less room than their hashes.
+    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("trusted")), "doc_id", "left")
+    marked = marked.select("trusted", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     ngrams = marked.select("trusted", F.explode(ngrams_of(F.col("hashes"))).alias("ngram")).select("trusted", bucket_of(F.col("ngram")).alias("bucket"))
     counts = ngrams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("target"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
@@ -124,13 +124,12 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def judge_texts(docs: DataFrame, trusted: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """Rule counts, likeness and verdict for every row of ``docs`` (doc_id, text).
 
-    ``trusted`` (doc_id) names documents known to be good, at most a few ten thousand. A null or
-    empty text has no words, fails the rules and has likeness 0. Repeated rows and null doc_ids
+    ``trusted`` (doc_id) names documents known to be good, however many. A null or empty text has no words, fails the rules and has likeness 0. Repeated rows and null doc_ids
     are judged like any other row, and other columns are ignored. The result has doc_id,
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, likeness and kept.
     """
     worded = with_words(docs)
-    learned = likeness_weights(worded.select("doc_id", "hashes"), trusted.distinct()).first()["weights"]
+    learned = likeness_weights(docs, trusted.distinct()).first()["weights"]
     # One number for each of a fixed number of buckets, which Spark folds into a constant array.
     weights = F.split(F.lit(" ".join(f"{w:.6f}" for w in learned)), " ").cast("array<double>")
     total = F.aggregate(ngrams_of(F.col("hashes")), F.lit(0.0), lambda s, n: s + F.get(weights, bucket_of(n)))
@@ -139,10 +138,9 @@ def judge_texts(docs: DataFrame, trusted: DataFrame, least: float = LEAST_LIKENE
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= least))
 
 
-def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Up to ``most`` ids of documents that are labelled good."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The ids of all documents that are labelled good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

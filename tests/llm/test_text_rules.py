@@ -38,6 +38,14 @@ def test_counts_equal_plain_rules(spark):
     assert tr.judge_texts(docs.where("doc_id = -1"), nobody).count() == 0
 
 
+def test_every_good_label_counts(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "1 as quality")
+    docs = labels.selectExpr("doc_id", "concat('w', doc_id % 7) as text")
+    weights = tr.likeness_weights(docs, tr.trusted_documents(labels)).first()["weights"]
+    # All documents are trusted, so trusted and raw text are the same.
+    assert set(weights) == {0.0}
+
+
 def test_labelled_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
