@@ -29,6 +29,8 @@ from clvforge.llm.tables import materialised, read_table
 # Stands for the end of a text. It holds a space, so no word equals it.
 END = b" end"
 BLOCK_TOKENS = 2_000_000
+# One range of hashes is summed at a time, so the ranges grow in number and not in size.
+CHARS_PER_RANGE = 16_000_000
 # Ranges of a context's frequency: unseen, 1, 2-3, 4-7 and so on.
 CONTEXTS = 48
 # For learning the weights, probability ratios are grouped by half powers of two.
@@ -216,8 +218,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count and are scored each time, a null doc_id is learned from, and other columns are ignored.
     An empty table gives an empty result.
     """
-    blocks = materialised(token_blocks(docs))
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    ranges = 1 + n_chars // CHARS_PER_RANGE
+    # Dealt out once, by block: the counts are asked for there, and the answers come back there.
+    blocks = token_blocks(docs).repartition("block")
     answers = count_requests(blocks, ranges).groupBy("range").applyInPandas(
         summed_counts, "range int, block long, counts binary, tokens long, types long"
     )

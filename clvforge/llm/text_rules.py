@@ -21,6 +21,9 @@ FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 BUCKETS = 1 << 16
 SMOOTHING = 1.0
+# An id filter has this many bits for each id, as long as it stays within 8 MB.
+FILTER_BITS_PER_ID = 16
+FILTER_WORDS = 1 << 20
 # Trusted text scores a little above zero. Text that is this far below it is made of words and
 # pairs that the trusted documents hardly use.
 LEAST_LIKENESS = -0.1
@@ -100,17 +103,44 @@ def bucket_of(ngram: Column) -> Column:
     return ngram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
+def filter_place(doc_id: Column, words: int) -> tuple[Column, Column]:
+    """The word of an id filter of ``words`` 64-bit words that an id belongs to, and its bit there."""
+    hashed = F.xxhash64(doc_id)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    return F.pmod(hashed, F.lit(words)).cast("int"), bit
+
+
+def perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and a few others.
+
+    A filter of one bit for each id, of bounded size, goes to the tasks that read ``docs``. The
+    more ids there are beyond that size, the more other rows pass.
+    """
+    words = min(FILTER_WORDS, 1 << (ids.count() * FILTER_BITS_PER_ID // 64).bit_length())
+    word, bit = filter_place(F.col("doc_id"), words)
+    filled = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    every = docs.sparkSession.range(words).select(F.col("id").cast("int").alias("word")).join(filled, "word", "left").fillna(0)
+    listed = every.agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("all")).select(F.col("all.bits")).scalar()
+    return docs.where(F.get(listed, word).bitwiseAND(bit) != 0)
+
+
+def bucket_counts(docs: DataFrame, name: str) -> DataFrame:
+    """(bucket, name): how often the texts of ``docs`` have an n-gram of each bucket."""
+    hashes = docs.select(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    buckets = hashes.select(F.explode(ngrams_of(F.col("hashes"))).alias("ngram")).select(bucket_of(F.col("ngram")).alias("bucket"))
+    return buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
+
+
 def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with an array: each bucket's log-likelihood ratio, trusted against raw.
 
     Counts cover every document of ``docs`` (doc_id, text) and all of those in ``trusted``
     (doc_id, each once). Without trusted text all weights are 0.
     """
-    # Texts are hashed after the join, since they take less room than their hashes.
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("trusted")), "doc_id", "left")
-    marked = marked.select("trusted", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-    ngrams = marked.select("trusted", F.explode(ngrams_of(F.col("hashes"))).alias("ngram")).select("trusted", bucket_of(F.col("ngram")).alias("bucket"))
-    counts = ngrams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("target"))
+    texts = docs.select("doc_id", "text")
+    # Only texts that are trusted, or look so, have to move to meet the exact ids.
+    target = perhaps_listed(texts, trusted).join(trusted, "doc_id", "left_semi")
+    counts = bucket_counts(texts, "raw").join(bucket_counts(target, "target"), "bucket", "left")
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     listed = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "raw", "target"))).alias("b"), F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"))
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import Counter
 
 import pandas as pd
@@ -33,6 +34,55 @@ def test_odd_rows(spark, monkeypatch):
     assert lm.score_texts(docs.where("doc_id = -1")).count() == 0
 
 
+def plainly_scored(texts):
+    """The interpolated score of each text, from whole counts and without grouping any ratios."""
+    tokens = {i: [*t.split(), "<end>"] for i, t in texts.items()}
+    pairs = {i: list(zip(["<end>", *t], t)) for i, t in tokens.items()}
+    learned = [i for i in texts if not lm.is_held_out(i)]
+    words, both = Counter(w for i in learned for w in tokens[i]), Counter(p for i in learned for p in pairs[i])
+    total, uniform = sum(words.values()), 1 / (len(words) + 1)
+
+    def parts(pair, n_before, n_word, n_pair, n_all):
+        return n_before.bit_length(), (n_pair / max(n_before, 1), n_word / n_all, uniform)
+
+    held = {}
+    for i in learned:
+        own, own_pairs = Counter(tokens[i]), Counter(pairs[i])
+        for a, b in pairs[i]:
+            context, chances = parts((a, b), words[a] - own[a], words[b] - own[b], both[a, b] - own_pairs[a, b], total - len(tokens[i]))
+            held.setdefault(context, []).append(chances)
+    weights = {}
+    for context, rows in held.items():
+        w = lm.START_WEIGHTS
+        for _ in range(200):
+            shares = [[x * y for x, y in zip(w, row)] for row in rows]
+            w = [sum(s[k] / sum(s) for s in shares) / len(rows) for k in range(3)]
+        weights[context] = w if context else [0, w[1] / (w[1] + w[2]), w[2] / (w[1] + w[2])]
+    scores = {}
+    for i in texts:
+        found = [parts((a, b), words[a], words[b], both[a, b], total) for a, b in pairs[i]]
+        scores[i] = sum(math.log10(sum(x * y for x, y in zip(weights[context], chances))) for context, chances in found)
+    return scores
+
+
+@pytest.mark.parametrize("chars", [50, 16_000_000])
+def test_score_equals_a_plain_version(spark, monkeypatch, chars):
+    monkeypatch.setattr(lm, "CHARS_PER_RANGE", chars)
+    rng = random.Random(9)
+    after = {w: rng.choices("abcdefghijklmnopqrst", k=3) for w in "abcdefghijklmnopqrst"}
+    texts = {}
+    for i in range(400):
+        words = [rng.choice("abcdefghijklmnopqrst")]
+        while len(words) < 12:
+            words.append(rng.choice(after[words[-1]] if rng.random() < 0.8 else "abcdefghijklmnopqrst"))
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    expected = plainly_scored(texts)
+    for r in lm.score_texts(docs).collect():
+        # The ratios that weights are learned from are rounded to half powers of two.
+        assert r.score == pytest.approx(expected[r.doc_id], rel=0.01)
+
+
 def test_weights_follow_the_held_out_counts():
     # Context 3 is always predicted by the pair, context 5 never.
     held = pd.DataFrame([(3, 20, 4, 100), (5, lm.UNSEEN, 4, 100)], columns=["context", "pair", "word", "n"])

@@ -1,9 +1,13 @@
 """Rule counts against plain Python, and the verdict on labelled documents."""
 
+import math
 import os
 import random
+import struct
 from collections import Counter
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from clvforge.llm import text_rules as tr
@@ -55,3 +59,34 @@ def test_labelled_documents(spark, data_root):
     for label in (0, 1):
         own = [r.kept == label for r in found if r.quality == label and not r.base_failed]
         assert sum(own) >= 0.95 * len(own) > 5
+
+
+def spark_hash(word):
+    return xxhash.xxh64_intdigest(word.encode(), 42)
+
+
+def plain_ngrams(text):
+    hashes = [spark_hash(w) for w in (text or "").split()]
+    pairs = [xxhash.xxh64_intdigest(struct.pack("<Q", b), xxhash.xxh64_intdigest(struct.pack("<Q", a), 42)) for a, b in zip(hashes, hashes[1:])]
+    return [h % tr.BUCKETS for h in hashes + pairs]
+
+
+def test_likeness_equals_a_plain_version(spark):
+    rng = random.Random(8)
+    good, bad = ["été", *(f"g{i}" for i in range(60))], ["the", *(f"b{i}" for i in range(60))]
+    texts = {i: " ".join(rng.choices(good if i % 3 else bad, k=rng.randrange(40, 90))) for i in range(60)} | {60: None, 61: ""}
+    trusted = {i for i in texts if i % 3} - {1, 2}
+    raw = Counter(n for t in texts.values() for n in plain_ngrams(t))
+    target = Counter(n for i in trusted for n in plain_ngrams(texts[i]))
+    totals = sum(raw.values()) + tr.BUCKETS, sum(target.values()) + tr.BUCKETS
+
+    likeness = {}
+    for i, text in texts.items():
+        ratios = [math.log((target[n] + 1) / totals[1]) - math.log((raw[n] + 1) / totals[0]) for n in plain_ngrams(text)]
+        likeness[i] = sum(ratios) / len(ratios) if ratios else 0.0
+    least = sorted(likeness.values())[20] - 1e-5
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = tr.judge_texts(docs, spark.createDataFrame([(i,) for i in [*trusted, 5, 999, 10**15]], "doc_id long"), least).collect()
+    assert {r.doc_id: r.likeness for r in found} == pytest.approx(likeness, abs=1e-6)
+    assert all(r.kept == (not r.base_failed and likeness[r.doc_id] >= least) for r in found)
+    assert {r.kept for r in found if r.n_words >= 50} == {True, False}
