@@ -138,8 +138,9 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     (doc_id, each once). Without trusted text all weights are 0.
     """
     texts = docs.select("doc_id", "text")
-    # Only texts that are trusted, or look so, have to move to meet the exact ids.
-    target = perhaps_listed(texts, trusted).join(trusted, "doc_id", "left_semi")
+    # Only texts that are trusted, or look so, have to move to meet the exact ids. They do so for
+    # few ids too, so the cost per text is the same at every size, and they are never sorted.
+    target = perhaps_listed(texts, trusted).join(trusted.hint("shuffle_hash"), "doc_id", "left_semi")
     counts = bucket_counts(texts, "raw").join(bucket_counts(target, "target"), "bucket", "left")
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     listed = every.agg(F.array_sort(F.collect_list(F.struct("bucket", "raw", "target"))).alias("b"), F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"))
