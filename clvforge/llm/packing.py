@@ -3,9 +3,9 @@
 The packing is planned on the histogram of piece lengths, which has at most one entry per
 possible length however many documents there are. For the longest length left, the plan looks
 up one, two or three available lengths that fill the gap exactly and uses that combination as
-often as the counts allow. Lengths without an exact complement are placed best-fit: into the
-fullest planned sequences that still have room. The pieces are then numbered within their
-length across all partitions, and the number alone says where a piece goes.
+often as the counts allow. A gap without an exact complement is filled best-fit, with the longest
+pieces that it still takes. The pieces are then numbered within their length across all
+partitions, and the number alone says where a piece goes.
 """
 
 from __future__ import annotations
@@ -165,50 +165,32 @@ def plan_packing(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Bu
         counts[length] = n
     bundles: list[Bundle] = [Bundle(int(counts[capacity]), 0, [(capacity, 1)])] if counts[capacity] else []
     counts[capacity] = 0
-    residual: dict[int, int] = {}
     while (left := np.flatnonzero(counts)).size:
         longest = int(left[-1])
         counts[longest] -= 1
-        found = exact_complement(counts, capacity - longest)
+        lengths = (longest, *(exact_complement(counts, capacity - longest) or best_fit(counts, capacity - longest)))
         counts[longest] += 1
-        if not found:
-            residual[longest] = int(counts[longest])
-            counts[longest] = 0
-            continue
-        lengths = (longest, *found)
         copies = {n: lengths.count(n) for n in lengths}
         times = min(int(counts[n]) // k for n, k in copies.items())
         for n, k in copies.items():
             counts[n] -= times * k
-        bundles.append(Bundle(times, 0, list(copies.items())))
-    return bundles + best_fit(residual, capacity)
-
-
-def best_fit(residual: dict[int, int], capacity: int) -> list[Bundle]:
-    """Longest pieces first, each into the sequence with the least room that still takes it."""
-    by_room: dict[int, list[Bundle]] = {capacity: []}
-
-    def put(bundle: Bundle, length: int, copies: int, times: int) -> None:
-        room = bundle.room - length * copies
-        by_room.setdefault(room, []).append(Bundle(times, room, [*bundle.parts, (length, copies)]))
-
-    for length in sorted(residual, reverse=True):
-        n = residual[length]
-        while n:
-            room = min((r for r, bundles in by_room.items() if r >= length and bundles), default=None)
-            bundle = by_room[room].pop() if room is not None else Bundle(n, capacity, [])
-            copies = bundle.room // length
-            full = min(bundle.times, n // copies)
-            if full:
-                put(bundle, length, copies, full)
-            n -= full * copies
-            rest = bundle.times - full
-            if rest and n:
-                put(bundle, length, n, 1)
-                n, rest = 0, rest - 1
-            if rest and bundle.parts:
-                by_room.setdefault(bundle.room, []).append(Bundle(rest, bundle.room, bundle.parts))
-    return [b for bundles in by_room.values() for b in bundles]
+        bundles.append(Bundle(times, capacity - sum(lengths), list(copies.items())))
+    return bundles
+
+
+def best_fit(counts: np.ndarray, gap: int) -> list[int]:
+    """Available lengths that together fit into ``gap``: the longest first, each as often as it can."""
+    chosen = []
+    while (fits := np.flatnonzero(counts[: gap + 1])).size:
+        length = int(fits[-1])
+        copies = min(gap // length, int(counts[length]))
+        chosen += [length] * copies
+        gap -= copies * length
+        # A length that is left over after this is longer than the gap, or used up.
+        if gap >= length:
+            counts = counts.copy()
+            counts[length] = 0
+    return chosen
 
 
 def placements(bundles: list[Bundle]) -> pd.DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,22 +33,39 @@ BLOCKS = REGIONS | BOILERPLATE | {
     "figure", "figcaption", "address", "fieldset", "details", "summary", "hr", "html", "center",
 }
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
-# Whole names in class, id or role that mark an element as something beside the article. Parts of
-# other names do not: "has-sidebar" is said of the element beside a sidebar.
-PLACE, KIND = "site|main|top|bottom|left|right|primary|secondary|global|mobile", "area|bar|box|buttons|container|content|form|inner|items|links|list|menu|posts|section|wrap|wrapper"
-NAMED_BOILERPLATE = re.compile(
-    rf"(?:(?:{PLACE})[_-])?(?:ads?|adverts?|advertisements?|advertising|sponsor(?:s|ed)?|promos?|promotions?|banner|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer"
-    rf"|cookies?|consent|(?:cookie-?)?notices?|popup|modal|share|sharing|social|related|newsletter|subscribe|signup|login|widgets?|contentinfo|complementary|search)(?:[_-](?:{KIND}))?",
-    re.IGNORECASE,
+# What an open head may hold; anything else means that the body has begun.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+# A name in class, id or role marks an element as something beside the article if it has one of
+# these words and otherwise only words that say where or what kind of thing it is. Other names do
+# not: "has-sidebar" is said of the element beside a sidebar.
+BESIDE = set(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo promos promotion promotions banner banners sidebar menu nav"
+    " navbar navigation breadcrumb breadcrumbs header masthead footer cookie cookies consent notice notices popup modal share sharing social related recommended"
+    " newsletter subscribe signup login widget widgets contentinfo complementary search".split()
+)
+COMMENTS = {"comment", "comments", "commentlist", "disqus", "replies"}
+DESCRIBING = set(
+    "site page main top bottom left right primary secondary global mobile side article post blog reader readers user users visitor visitors guest google facebook"
+    " area articles bar body box button buttons container content form icons inner items links list media posts section slot stories thread tools unit wrap wrapper".split()
 )
-# Comments are dense text too, so how much they hold says nothing about them.
-NAMED_COMMENTS = re.compile(rf"(?:comments?|disqus|replies)(?:[_-](?:{KIND}|thread))?", re.IGNORECASE)
 SMOOTHING = np.exp(-0.5 * np.arange(-3, 4) ** 2 / 1.5**2)
 # The article is around the innermost region with this share of the content cluster's text, and an
 # element with this share is no boilerplate, whatever its name.
 MOST_OF_CLUSTER = 0.6
 
 
+@lru_cache(maxsize=10_000)
+def said_by(name: str) -> str:
+    """What a name in class, id or role says an element is: "comments", "beside", "header" or nothing."""
+    words = {w for w in re.split(r"[\W_\d]+", name.lower()) if w}
+    if not words <= BESIDE | COMMENTS | DESCRIBING:
+        return ""
+    if words & COMMENTS:
+        return "comments"
+    beside = words & BESIDE
+    return "header" if beside == {"header"} else "beside" if beside else ""
+
+
 @dataclass
 class Element:
     tag: str
@@ -98,6 +116,8 @@ class LineReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.lines[-1].tags += 1
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag == "br":
             self.handle_data(" ")
         if tag == "a":
@@ -105,11 +125,11 @@ class LineReader(HTMLParser):
         if tag not in VOID and (tag in HIDDEN or tag in BLOCKS and tag != "p"):
             top = self.open[-1]
             around = self.articles[top.region]
-            names = [] if tag == "body" else [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()]
-            comments = any(map(NAMED_COMMENTS.fullmatch, names))
+            said = set() if tag == "body" else {said_by(name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()}
             # The header of an article has its title. Some sites put whole pages into one form.
-            doubtful = tag == "form" or any(NAMED_BOILERPLATE.fullmatch(n) and not (around and n.lower() == "header") for n in names)
-            other = comments or tag in BOILERPLATE and tag != "form" and not (tag == "header" and around)
+            doubtful = tag == "form" or "beside" in said or "header" in said and not around
+            # Comments are dense text too, so how much they hold says nothing about them.
+            other = "comments" in said or tag in BOILERPLATE and tag != "form" and not (tag == "header" and around)
             # An article may follow a menu that was never closed. One inside another is no new start.
             fresh = tag in ("article", "main") and not around
             named = 0 if fresh else top.named
@@ -127,8 +147,11 @@ class LineReader(HTMLParser):
             self.start_line()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        # Browsers read <div/> as <div>, and only void elements end by themselves.
-        self.handle_starttag(tag, attrs)
+        # Browsers read <div/> as <div>. What is not shown anyway, such as <svg/>, ends by itself.
+        if tag in HIDDEN:
+            self.lines[-1].tags += 1
+        else:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
@@ -142,6 +165,8 @@ class LineReader(HTMLParser):
             self.start_line()
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         if not self.open[-1].hidden:
             self.lines[-1].parts.append(data)
             self.lines[-1].linked += len(data) * self.in_link

@@ -3,6 +3,7 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from clvforge.llm.page_text import extract_text, main_text, text_of_pages
@@ -54,6 +55,29 @@ def test_names_do_not_hide_the_article():
         assert main_text(page(f"{MENU}{start}{PARAGRAPHS * 2}{end}{side}")) == "\n".join(PROSE * 2)
 
 
+@pytest.mark.parametrize("name", ["reader-comments", "user-comments", "post-comments", "commentlist", "comment-42", "comments_section"])
+def test_comments_stay_out(name):
+    said = "<p>A reader says a lot about bridges, and then says it once more.</p>" * 40
+    assert main_text(page(f"{MENU}<article>{PARAGRAPHS}<div class='{name}'>{said}</div></article>")) == "\n".join(PROSE)
+    assert main_text(page(f"{MENU}<div>{PARAGRAPHS}</div><div id='{name}'>{said}</div>")) == "\n".join(PROSE)
+
+
+@pytest.mark.parametrize("name", ["related-articles", "newsletter-signup", "cookie-banner", "google-ad", "share-tools", "ad-300", "social-media-links"])
+def test_notices_and_adverts_stay_out(name):
+    assert main_text(page(f"{MENU}<article>{PARAGRAPHS}<div class='x {name}'><p>Get this, too.</p></div></article>")) == "\n".join(PROSE)
+
+
+def test_header_inside_an_article_stays():
+    assert main_text(page(f"{MENU}<article><div class='post-header'><h1>The bridge</h1></div>{PARAGRAPHS}</article>")) == "\n".join(["The bridge", *PROSE])
+
+
+def test_elements_that_end_by_themselves_or_never():
+    assert main_text(page(f"<svg/><article><p>One</p><svg class='icon'/><iframe/>{PARAGRAPHS}</article>")) == "\n".join(["One", *PROSE])
+    for start in ("<head><title>Site</title>", "<head><meta charset='utf-8'>", "<html><head><style>p{}</style><body>"):
+        assert main_text(f"{start}<article>{PARAGRAPHS}</article>") == "\n".join(PROSE)
+    assert main_text("<head><title>Site</title>Words at once") == "Words at once"
+
+
 def test_broken_markup():
     assert main_text("<article><p><b>One two<br>three <p>four&nbsp; &#233; &lt;p&gt; <i>fi</i>ve") == "One two three\nfour é <p> five"
     assert main_text("no tags\n at all") == "no tags at all"
