@@ -44,6 +44,9 @@ FEATURES = [
     "orders_last_90d",
     "usd_last_90d",
 ]
+CHURN_COLUMNS = {"recency_days": "int", "frequency": "long", "monetary": "double", "churn_risk": "double"}
+FORECAST_COLUMNS = {"monetary": "double", "predicted_usd": "double", "horizon_days": "int"}
+SEGMENT_COLUMNS = {"segment": "int", "recency_days": "int", "frequency": "long", "monetary": "double"}
 DEFAULT_HORIZON_DAYS = 90
 SEED = 7
 
@@ -68,6 +71,11 @@ def known_customers(dimension: DataFrame) -> DataFrame:
     return dimension.select("customer_id").where(F.col("customer_id").isNotNull()).checkpoint(eager=True)
 
 
+def unscored(customers: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The customers with empty results, for when there are no orders to learn from."""
+    return customers.select("customer_id", *(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+
+
 def last_order_day(orders: DataFrame) -> dt.date | None:
     """The latest order day, one scalar computed by Spark."""
     return orders.agg(F.max("order_day")).first()[0]
@@ -170,7 +178,7 @@ def churn_risk_model(dimension: DataFrame, fact: DataFrame, horizon_days: int =
     customers, orders = known_customers(dimension), dated_fact(fact)
     ts = training_set(customers, orders, horizon_days)
     if ts is None:
-        return customers.select("customer_id", F.lit(None).cast("double").alias("churn_risk"))
+        return unscored(customers, CHURN_COLUMNS)
     model = fit_churn_model(ts.buyers())
     newcomer = ts.newcomers_average((F.col("future_orders") == 0).cast("double"))
     current = history_features(orders, customers, ts.as_of)
@@ -206,7 +214,7 @@ def clv_forecast(dimension: DataFrame, fact: DataFrame, horizon_days: int = DEFA
     customers, orders = known_customers(dimension), dated_fact(fact)
     ts = training_set(customers, orders, horizon_days)
     if ts is None:
-        return customers.select("customer_id", F.lit(None).cast("double").alias("predicted_usd"))
+        return unscored(customers, FORECAST_COLUMNS)
     model = fit_spend_model(ts.buyers())
     newcomer = ts.newcomers_average(F.col("future_usd"))
     current = history_features(orders, customers, ts.as_of)
@@ -224,7 +232,7 @@ def customer_value_clusters(dimension: DataFrame, fact: DataFrame, k: int = 4) -
     customers, orders = known_customers(dimension), dated_fact(fact)
     as_of = last_order_day(orders)
     if as_of is None:
-        return customers.select("customer_id", F.lit(None).cast("int").alias("segment")).limit(0)
+        return unscored(customers, SEGMENT_COLUMNS).limit(0)
     buyers = history_features(orders, customers, as_of).where(F.col("frequency") > 0)
     logged = buyers.select(
         "*",

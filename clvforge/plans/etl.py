@@ -130,8 +130,6 @@ def load_star_schema(
         for name, df in tables.items():
             write_table(df, target, name, fmt)
         mark_finished(spark, target, True, fmt)
-        counts = row_counts({name: read_table(spark, target, name, fmt) for name in tables})
-        return LoadResult("target", counts, {name: f"{target}/{name}" for name in tables})
     except Exception as exc:
         if fallback is None:
             raise
@@ -143,6 +141,9 @@ def load_star_schema(
         return LoadResult(
             "csv", counts, {name: f"{fallback}/{CSV_NAMES[name]}" for name in tables}, error=f"{type(exc).__name__}: {exc}"
         )
+    # The tables are complete by now, so a failure to read them back is no reason for a fallback.
+    counts = row_counts({name: read_table(spark, target, name, fmt) for name in tables})
+    return LoadResult("target", counts, {name: f"{target}/{name}" for name in tables})
 
 
 def full_refresh_from_tables(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clvforge.functions.dates import parse_iso_timestamp
 from clvforge.functions.text import filled_email, phone_digits
 from clvforge.operators import approx, audits, customers, models, orders, quality, reports
+from clvforge.operators.as_of import orders_with_customer_version
 from clvforge.operators.identity import customer_identity_clusters, shared_contact_groups
 from clvforge.plans import etl
 from clvforge.session import published_location, scratch_location
@@ -404,3 +405,7 @@ def load_star_schema_job(spark: SparkSession, data_dir: str, target: str | None
     fact = etl.materialize(orders.clean_orders(raw.orders, raw.rates))
     return etl.load_star_schema(dimension, fact, target).as_dataframe(spark)
 
+
+def orders_with_customer_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return orders_with_customer_version(raw.orders, raw.customers, raw.feed())

@@ -1,7 +1,7 @@
 """Column expressions against plain Python versions of the same rules, on generated values."""
 
 import datetime as dt
-import re
+import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -22,18 +22,17 @@ def spark_values(spark, values, expr, kind="string"):
     return [r[1] for r in df.select("i", expr(F.col("v"))).orderBy("i").collect()]
 
 
-def python_phone(s):
-    if s is None:
-        return None
-    digits = re.sub(r"\D", "", s.strip())
-    return digits or None
+def expected_phone(value):
+    """Every decimal digit of any script, in order; nothing at all if there is none."""
+    kept = "".join(c for c in value or "" if unicodedata.category(c) == "Nd")
+    return kept if kept else None
 
 
-def python_email(s, placeholder="unknown@domain.com"):
-    if s is None:
-        return placeholder
-    t = s.strip()
-    return placeholder if not t or t.lower() == "nan" else t
+def expected_email(value):
+    """The text between its first and last visible character, unless there is none or it spells nan."""
+    visible = [at for at, c in enumerate(value or "") if not c.isspace()]
+    inner = value[visible[0] : visible[-1] + 1] if visible else ""
+    return "unknown@domain.com" if inner.casefold() in ("", "nan") else inner
 
 
 def python_key(s):
@@ -46,8 +45,8 @@ def python_key(s):
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), MESSY_TEXT), min_size=40, max_size=80))
 def test_text_rules_match_python(spark, values):
-    assert spark_values(spark, values, phone_digits) == [python_phone(v) for v in values]
-    assert spark_values(spark, values, filled_email) == [python_email(v) for v in values]
+    assert spark_values(spark, values, phone_digits) == [expected_phone(v) for v in values]
+    assert spark_values(spark, values, filled_email) == [expected_email(v) for v in values]
     assert spark_values(spark, values, currency_key) == [python_key(v) for v in values]
 
 

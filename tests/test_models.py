@@ -90,3 +90,9 @@ def test_value_segments_are_ordered_by_mean_value(cleaned):
     means = [r[1] for r in out.groupBy("segment").agg(F.avg("monetary")).orderBy("segment").collect()]
     assert len(means) == 4 and means == sorted(means)
     assert out.where(F.col("frequency") < 1).count() == 0
+
+
+def test_columns_are_the_same_without_orders(spark, cleaned):
+    dimension, fact = cleaned[0].where("customer_id < 60"), cleaned[1].where("customer_id < 60")
+    for model in (models.churn_risk_model, models.clv_forecast, models.customer_value_clusters):
+        assert model(dimension, fact.limit(0)).dtypes == model(dimension, fact).dtypes

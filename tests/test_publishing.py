@@ -84,6 +84,18 @@ def test_fallback_writes_both_tables_after_a_partial_load(spark, scratch, cleane
     assert os.path.isdir(f"{fallback}/clean_customers") and os.path.isdir(f"{fallback}/clean_orders")
 
 
+def test_failed_read_back_is_no_write_failure(spark, scratch, cleaned, monkeypatch):
+    target, fallback = fresh(scratch, "target"), fresh(scratch, "fallback")
+
+    def unreadable(tables):
+        raise OSError("cannot read back")
+
+    monkeypatch.setattr(etl, "row_counts", unreadable)
+    with pytest.raises(OSError, match="cannot read back"):
+        etl.load_star_schema(*cleaned, target, fallback)
+    assert etl.is_finished(spark, target) and not os.path.exists(fallback)
+
+
 def test_csv_keeps_awkward_text(spark, scratch):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
     # Made-up values chosen to break naive CSV handling.
