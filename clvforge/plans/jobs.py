@@ -15,6 +15,8 @@ from clvforge.functions.text import filled_email, phone_digits
 from clvforge.operators import approx, audits, customers, models, orders, quality, reports
 from clvforge.operators.as_of import orders_with_customer_version
 from clvforge.operators.identity import customer_identity_clusters, shared_contact_groups
+from clvforge.operators.purchases import purchase_forecast, time_to_next_order
+from clvforge.operators.spelling import similar_name_groups
 from clvforge.plans import etl
 from clvforge.session import published_location, scratch_location
 from clvforge.sources.sinks import read_table, write_table
@@ -409,3 +411,16 @@ def load_star_schema_job(spark: SparkSession, data_dir: str, target: str | None
 def orders_with_customer_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     return orders_with_customer_version(raw.orders, raw.customers, raw.feed())
+
+
+def similar_name_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_name_groups(_dimension(spark, data_dir))
+
+
+def purchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return purchase_forecast(customers.clean_customers(raw.customers), orders.true_dollar_orders(raw.orders, raw.rates))
+
+
+def time_to_next_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_to_next_order(orders.filter_invalid_orders(_orders(spark, data_dir)))
