@@ -2,8 +2,8 @@
 
 A text is cut by the split pattern, and each piece is encoded on its own. Pieces repeat, so a
 task sends only those it has not met to DuckDB: one row per byte, joined with the table of
-mergeable pairs, where a recursive query contracts the leftmost pair of lowest rank in every
-piece until none is left. Decoding joins the ids of a document with the vocabulary and strings
+mergeable pairs. A recursive query then contracts the leftmost pair of lowest rank in every piece,
+and looks up the two pairs that this makes with its neighbours, until no pair is left. Decoding joins the ids of a document with the vocabulary and strings
 their bytes together in order.
 """
 
@@ -31,33 +31,39 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # two other white-space characters, or between one and the end, may lie inside a piece.
 SPACE_WITHIN_PIECE = re.compile(r"\s \s|\s \Z")
 
+# A piece is a row with its ids in order and, for each id, the rank of the pair that it makes with the
+# next one; 2147483647 stands for no pair. Only the last state of each piece is kept.
 MERGE = """
-    WITH RECURSIVE state(step, piece, place, id) AS (
-        SELECT 0, piece, place, id FROM letters
-        UNION ALL (
-            WITH pairs AS (
-                SELECT step, piece, place, id, lead(id) OVER next AS next_id, lead(place) OVER next AS next_place
-                FROM state WINDOW next AS (PARTITION BY piece ORDER BY place)
-            ), lowest AS (
-                SELECT piece, min({'id': merged, 'place': place, 'gone': next_place}) AS pair
-                FROM pairs JOIN merges ON left_id = id AND right_id = next_id GROUP BY piece
+    WITH RECURSIVE state(piece, ids, ranks) USING KEY (piece) AS (
+        SELECT piece, list(id ORDER BY place), list(coalesce(merged, 2147483647) ORDER BY place)
+        FROM (SELECT piece, place, id, lead(id) OVER (PARTITION BY piece ORDER BY place) AS next_id FROM letters)
+        LEFT JOIN merges ON left_id = id AND right_id = next_id
+        GROUP BY piece
+        UNION (
+            WITH lowest AS (
+                SELECT piece, ids, ranks, list_min(ranks) AS id, list_position(ranks, list_min(ranks)) AS place
+                FROM state WHERE list_min(ranks) < 2147483647
             )
-            SELECT step + 1, piece, place, CASE WHEN place = pair.place THEN pair.id ELSE id END
-            FROM pairs JOIN lowest USING (piece) WHERE place <> pair.gone
+            SELECT piece, ids[:place - 1] || [lowest.id] || ids[place + 2:],
+                ranks[:greatest(place - 2, 0)] || CASE WHEN place > 1 THEN [coalesce(b.merged, 2147483647)] ELSE [] END
+                || [coalesce(a.merged, 2147483647)] || ranks[place + 2:]
+            FROM lowest
+            LEFT JOIN merges b ON place > 1 AND b.left_id = ids[greatest(place - 1, 1)] AND b.right_id = lowest.id
+            LEFT JOIN merges a ON a.left_id = lowest.id AND a.right_id = ids[place + 2]
         )
-    ), last AS (SELECT piece, max(step) AS step FROM state GROUP BY piece)
-    SELECT piece, list(id ORDER BY place) AS ids FROM state JOIN last USING (piece, step) GROUP BY piece ORDER BY piece
+    )
+    SELECT piece, ids FROM state ORDER BY piece
 """
 DECODE = """
     SELECT doc, string_agg(letters, '' ORDER BY place) AS letters
     FROM tokens JOIN vocabulary USING (id) GROUP BY doc ORDER BY doc
 """
-PIECES_AT_ONCE = 20_000
+LETTERS_AT_ONCE = 2_000_000
 TOKENS_AT_ONCE = 1_000_000
 REMEMBERED = 1_000_000
 # The recursion takes a step per merge, so pieces beyond this many bytes, such as unspaced
 # runs of thousands of letters, go to the tokenizer library, which gives the same ids.
-LONGEST_MERGED_PIECE = 256
+LONGEST_MERGED_PIECE = 2048
 
 
 class PairEncoder:
@@ -112,8 +118,7 @@ class PairEncoder:
                 self.pieces[piece] = np.array(self.library_ids(piece), dtype="<u4").tobytes()
             else:
                 new.append(piece)
-        for at in range(0, len(new), PIECES_AT_ONCE):
-            some = new[at : at + PIECES_AT_ONCE]
+        for some in in_portions(new, LETTERS_AT_ONCE):
             for piece, ids in zip(some, self.merge([p.encode("utf-8") for p in some])):
                 self.pieces[piece] = ids.tobytes()
 

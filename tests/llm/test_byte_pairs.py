@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -32,6 +33,14 @@ def test_ids_equal_the_library(texts):
     assert encoder.decode(encoded) == [t.encode() for t in texts]
 
 
+def test_long_words_are_merged_like_short_ones():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinéß漢", k=k)) for k in (1, 2, 3, 50, 200, 600)] + ["x" * 1500, "ha" * 700, "aab" * 400]
+    pieces = [w.encode() for w in words]
+    assert max(map(len, pieces)) <= bp.LONGEST_MERGED_PIECE
+    assert [ids.tolist() for ids in bp.pair_encoder(CONTENT).merge(pieces)] == [LIBRARY.encode_ordinary(w) for w in words]
+
+
 def expected(doc_id, text):
     ids = LIBRARY.encode_ordinary(text or "")
     return doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()
