@@ -126,8 +126,12 @@ def perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def bucket_counts(docs: DataFrame, name: str) -> DataFrame:
     """(bucket, name): how often the texts of ``docs`` have an n-gram of each bucket."""
-    hashes = docs.select(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-    buckets = hashes.select(F.explode(ngrams_of(F.col("hashes"))).alias("ngram")).select(bucket_of(F.col("ngram")).alias("bucket"))
+    words = words_of(F.col("text"))
+    neighbours = F.arrays_zip(words.alias("word"), F.slice(words, 2, 2**31 - 1).alias("next"))
+    # One row for each word, so that Spark compiles the hashing; the last word has none after it.
+    rows = docs.select(F.explode(neighbours).alias("at")).select(F.xxhash64("at.word").alias("word"), F.when(F.col("at.next").isNotNull(), F.xxhash64("at.next")).alias("next"))
+    pair = F.when(F.col("next").isNotNull(), bucket_of(F.xxhash64("word", "next")))
+    buckets = rows.select(F.explode(F.array(bucket_of(F.col("word")), pair)).alias("bucket")).where("bucket IS NOT NULL")
     return buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
 
 
