@@ -181,6 +181,18 @@ def _without_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
     return foreign.join(usable, cond, "left_anti")
 
 
+def with_unconverted(fact: DataFrame, rates: DataFrame) -> DataFrame:
+    """Order fact rows with ``unconverted``: a foreign amount whose day has no usable rate at all.
+
+    ``fact`` has the currency key and outcome of each row. A row that met an unusable rate does not
+    count if its day has a usable one too.
+    """
+    r = _rate_side(rates)
+    usable = r.where(F.col(_RATE).isNotNull() & ~F.isnan(F.col(_RATE))).select(_RATE_KEY, _RATE_DATE, F.lit(True).alias("_usable")).distinct()
+    matched = fact.join(usable, (F.col("currency_key") == F.col(_RATE_KEY)) & (F.col("order_date") == F.col(_RATE_DATE)), "left")
+    return matched.select(*fact.columns, ((F.col("outcome") == "no_rate") & F.col("_usable").isNull()).alias("unconverted"))
+
+
 def rate_gaps(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per foreign currency key and order date: valid orders that found no usable rate."""
     return (

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from clvforge.functions.dates import iso_date_prefix, signup_cohort
 from clvforge.functions.ranking import with_sort_position
+from clvforge.functions.text import strip_whitespace
+from clvforge.operators.customers import latest_versions
+from clvforge.operators.identity import customer_identity_clusters
+from clvforge.operators.orders import clean_orders, with_unconverted
 from clvforge.session import checkpoint_root
 
 
@@ -247,3 +251,72 @@ def rfm_segments(dimension: DataFrame, fact: DataFrame, bins: int = 5) -> DataFr
 def _measure_cols(score: str) -> list[str]:
     return {"r_score": ["recency_days"], "f_score": ["frequency"], "m_score": ["monetary"]}[score]
 
+
+def cohort_value_curve(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per signup cohort and calendar month since signup: buyers, value, and value so far per customer.
+
+    Months before signup have negative numbers. Orders of unknown customers or without a readable
+    date drop out, and so do customers without a cohort. ``cohort_customers`` counts all customers
+    of the cohort, also those who never bought.
+    """
+    cohorts = dimension.select("customer_id", F.trunc(signup_cohort("signup_date").cast("date"), "month").alias("_start"), signup_cohort("signup_date").alias("customer_cohort"))
+    cohorts = cohorts.where("customer_cohort IS NOT NULL")
+    sizes = cohorts.groupBy("customer_cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    months = (
+        fact.select("customer_id", F.trunc(iso_date_prefix("order_date"), "month").alias("_month"), "usd_amount")
+        .where("customer_id IS NOT NULL AND _month IS NOT NULL")
+        .groupBy("customer_id", "_month")
+        .agg(F.sum("usd_amount").alias("_usd"))
+    )
+    number = F.months_between("_month", "_start").cast("int").alias("month_number")
+    curve = months.join(cohorts, "customer_id").groupBy("customer_cohort", number).agg(F.count(F.lit(1)).alias("buyers"), F.sum("_usd").alias("usd_total"))
+    so_far = F.sum("usd_total").over(Window.partitionBy("customer_cohort").orderBy("month_number"))
+    return (
+        curve.join(sizes, "customer_cohort")
+        .withColumn("cumulative_usd", so_far)
+        .select(
+            "customer_cohort", "month_number", "cohort_customers", "buyers", "usd_total", "cumulative_usd",
+            (F.col("cumulative_usd") / F.col("cohort_customers")).alias("value_per_customer"),
+        )
+    )
+
+
+def merged_customer_value(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lifetime value per person: customers linked by contacts become one record with all their orders.
+
+    The surviving record is the one that cleaning would keep if all were versions of one customer.
+    """
+    checkpoint_root(dimension.sparkSession)
+    clusters = customer_identity_clusters(dimension).checkpoint()
+    survivors = latest_versions(dimension.join(clusters, "customer_id"), "cluster_id")
+    value = _orders_per_customer(fact).join(clusters, "customer_id").groupBy("cluster_id").agg(F.sum("_orders").alias("_orders"), F.sum("_usd").alias("_usd"))
+    return survivors.join(value, "cluster_id", "left").select(
+        "cluster_id", "cluster_size", "customer_id", "full_name", "email", "phone", "signup_date",
+        F.coalesce("_orders", F.lit(0)).alias("total_orders_placed"), F.coalesce("_usd", F.lit(0.0)).alias("usd_total"),
+    )
+
+
+def lifetime_value_breakdown(dimension: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each customer's reported lifetime value consists of, in parts that add up to it.
+
+    ``repeated_usd`` comes from further records of an order beside its latest, ``reversed_usd`` from
+    cancelled, refunded or returned orders, ``unconverted_usd`` from foreign amounts that no rate of
+    their day could convert, and ``sales_usd`` is the rest. An order counts in the first that fits.
+    """
+    latest_first = Window.partitionBy("order_id").orderBy(F.desc_nulls_last("ingested_at"), "usd_amount")
+    status = F.lower(strip_whitespace("status"))
+    part = (
+        F.when(F.col("_nth") > 1, "repeated_usd")
+        .when(status.isin("cancelled", "refunded", "returned"), "reversed_usd")
+        .when(F.col("unconverted"), "unconverted_usd")
+        .otherwise("sales_usd")
+    )
+    parts = ["repeated_usd", "reversed_usd", "unconverted_usd", "sales_usd"]
+    valued = with_unconverted(clean_orders(orders, rates, with_outcome=True), rates).withColumn("_nth", F.row_number().over(latest_first))
+    per_customer = (
+        valued.where("customer_id IS NOT NULL")
+        .select("customer_id", "usd_amount", part.alias("_part"))
+        .groupBy("customer_id")
+        .agg(F.sum("usd_amount").alias("reported_usd"), *(F.sum(F.when(F.col("_part") == p, F.col("usd_amount"))).alias(p) for p in parts))
+    )
+    return dimension.select("customer_id").join(per_customer, "customer_id", "left").fillna(0.0, ["reported_usd", *parts])

@@ -424,3 +424,15 @@ def purchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_next_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_to_next_order(orders.filter_invalid_orders(_orders(spark, data_dir)))
+
+
+def cohort_value_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_value_curve(_dimension(spark, data_dir), _fact(spark, data_dir))
+
+
+def merged_customer_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.merged_customer_value(_dimension(spark, data_dir), _fact(spark, data_dir))
+
+
+def lifetime_value_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lifetime_value_breakdown(_dimension(spark, data_dir), _orders(spark, data_dir), _rates(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 from clvforge.operators.customers import clean_customers
 from clvforge.operators.identity import customer_identity_clusters
+from clvforge.operators.reports import merged_customer_value
 from clvforge.sources.tables import load_raw_tables
 
 DIM = T.StructType(
@@ -84,3 +85,15 @@ def test_long_chain(spark):
     got = as_map(customer_identity_clusters(spark.createDataFrame(rows, DIM)))
     assert got == brute_force(rows)
     assert set(got.values()) == {(100, 40)}
+
+
+def test_merged_customers_keep_one_record_and_all_orders(spark):
+    # People made up for this test: 1, 2 and 4 are linked by a phone and an email.
+    dimension = spark.createDataFrame(
+        [(1, "Ann", "a@x.org", "11111111", "2022-01-01", 5), (2, "Ann B", "a@x.org", "22222222", "2023-01-01", 1), (4, "A. B.", "b@x.org", "22222222", "2021-01-01", 9),
+         (3, "Cy", "c@x.org", None, "soon", 2), (None, "No id", "a@x.org", None, "2024-01-01", 7)],
+        "customer_id long, full_name string, email string, phone string, signup_date string, load_seq long",
+    )
+    fact = spark.createDataFrame([(10, 1, 5.0), (11, 4, 2.5), (11, 4, 2.5), (12, None, 9.0), (13, 77, 9.0)], "order_id long, customer_id long, usd_amount double")
+    found = {r.cluster_id: (r.cluster_size, r.customer_id, r.full_name, r.phone, r.total_orders_placed, r.usd_total) for r in merged_customer_value(dimension, fact).collect()}
+    assert found == {1: (3, 2, "Ann B", "22222222", 3, 10.0), 3: (1, 3, "Cy", None, 0, 0.0)}
