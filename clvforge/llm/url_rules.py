@@ -53,10 +53,19 @@ HOST_RULES = (
     host_rule("net/es/", "block"),
     host_rule("net/fr/", "block"),
 )
-#: Phrases of sites that are no use as text; they decide where no host rule fits.
+#: Phrases of sites that are no use as text; they decide where no host rule fits. Some words are
+#: enough by themselves, others only together with what is said of them.
+UNWANTED_WORDS = (
+    "casino", "casinos", "poker", "roulette", "blackjack", "bingo", "sportsbook", "jackpot", "porn", "porno", "xxx", "hentai", "escorts", "viagra", "cialis", "adserver",
+)
+OFFERS = ("free", "cheap", "buy", "online", "best", "instant", "discount")
+GOODS = ("bets", "betting", "slots", "lottery", "pills", "pharmacy", "steroids", "loans", "followers", "likes", "backlinks", "essays", "replicas")
 UNWANTED_PHRASES = (
-    "casino", "casino-win", "free-bets", "free-slots", "cheap-pills", "online-pharmacy", "payday-loans", "replica-watches",
-    "porn", "xxx", "adult-x", "adult-cams", "spam-farm", "link-farm", "ads-track", "ad-server",
+    *UNWANTED_WORDS,
+    *(f"{offer}-{goods}" for offer in OFFERS for goods in GOODS),
+    *(f"{ad}-{use}" for ad in ("ad", "ads") for use in ("server", "track", "tracker", "click", "clicks", "network", "redirect")),
+    *(f"adult-{kind}" for kind in ("x", "cams", "chat", "dating", "movies", "videos")),
+    "payday-loans", "replica-watches", "spam-farm", "link-farm",
 )
 PHRASE_RULES = tuple(map(phrase_rule, UNWANTED_PHRASES))
 

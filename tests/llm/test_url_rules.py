@@ -41,6 +41,14 @@ def test_odd_rows(spark):
     assert ur.judge_urls(pages.where("page_id = -1")).count() == 0
 
 
+def test_unwanted_sites_of_any_name(spark):
+    unwanted = ["poker-online.org", "a.org/buy-followers/", "x.org/best-betting", "adult-dating.org"]
+    fine = ["a.org/essays", "a.org/best-practices", "pokerface.org", "a.org/loans-explained", "b.org/adult-education"]
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(unwanted + fine)], "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in ur.judge_urls(pages).collect()}
+    assert [verdicts[i] for i in range(len(verdicts))] == ["block"] * len(unwanted) + ["allow"] * len(fine)
+
+
 def test_rules_are_filed_under_their_rarest_word():
     index = ur.RuleIndex(ur.HOST_RULES[:2], {"com": 9, "en": 5, "example": 7})
     assert {w: [r.name for r, _ in rules] for w, rules in index.by_word.items()} == {"com": ["com/"], "en": ["example.com/en/"]}
