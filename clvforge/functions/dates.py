@@ -60,6 +60,11 @@ def iso_date_prefix(c: Column | str) -> Column:
     return F.when(s.rlike(_ISO_DATE_PREFIX), ts.cast("date"))
 
 
+def iso_month(c: Column | str) -> Column:
+    """'yyyy-MM' of a text that begins with a valid ISO date, NULL otherwise."""
+    return F.when(iso_date_prefix(c).isNotNull(), F.substring(_col(c), 1, 7))
+
+
 def utc_date(c: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000

@@ -262,6 +262,27 @@ def true_dollar_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
     return valued.where("usd_amount is not null")
 
 
+def clean_spend_history(dimension: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per known customer and month: order rows and their value in real US dollars, in cents.
+
+    Days without a rate take the latest earlier one; orders that no rate can value are left out.
+    """
+    key = F.coalesce(currency_key("currency"), F.lit("USD"))
+    dated = filter_invalid_orders(orders).select(
+        "customer_id", "total_amount", key.alias("currency_key"), iso_date_prefix("order_date").alias("order_day")
+    )
+    known = dated.where("order_day IS NOT NULL").join(dimension.select("customer_id"), "customer_id", "left_semi")
+    amount = F.col("total_amount")
+    value = F.when(F.col("currency_key") == "USD", amount).otherwise(round_money(amount * F.col("carried_rate")))
+    return (
+        with_latest_rate(known, rates)
+        .select("customer_id", F.date_format("order_day", "yyyy-MM").alias("order_month"), value.alias("usd"))
+        .where("usd IS NOT NULL")
+        .groupBy("customer_id", "order_month")
+        .agg(F.count(F.lit(1)).alias("order_rows"), F.sum("usd").alias("spend_usd"))
+    )
+
+
 def conversion_outcomes(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per currency key and valuation outcome of the order fact: rows and totals."""
     fact = clean_orders(orders, rates, with_outcome=True)

@@ -6,7 +6,7 @@ and a beta distribution. Its four parameters are fitted by maximum likelihood. A
 only through three whole numbers of days, so equal customers are counted together, and every step
 of the fit is one distributed sum of the likelihood and its slopes.
 
-``time_to_next_order`` is the product-limit estimate of how many customers have not come back
+``next_order_waiting_curve`` is the product-limit estimate of how many customers have not come back
 after so many days. Those who have not yet come back count for as long as they were seen.
 """
 
@@ -168,12 +168,12 @@ def purchase_forecast(dimension: DataFrame, fact: DataFrame, horizon_days: int =
     return customers.join(scored, "customer_id", "left").select("customer_id", *PURCHASE_COLUMNS)
 
 
-def time_to_next_order(orders: DataFrame) -> DataFrame:
-    """(days, at_risk, came_back, not_back): the share of purchases not followed by another one.
+def next_order_waiting_curve(orders: DataFrame) -> DataFrame:
+    """(days, at_risk, returned, share_waiting): the share of purchases not followed by another one.
 
     Every day on which a customer bought starts a wait, which ends with their next purchase day or
     is cut off by the last order day of the table. ``at_risk`` waits lasted at least ``days``,
-    ``came_back`` of them ended then, and ``not_back`` is the share still waiting afterwards.
+    ``returned`` of them ended then, and ``share_waiting`` is the share still waiting afterwards.
     """
     days = orders.select("customer_id", iso_date_prefix("order_date").alias("order_day")).where("customer_id IS NOT NULL AND order_day IS NOT NULL").distinct()
     end = last_order_day(days)
@@ -182,9 +182,9 @@ def time_to_next_order(orders: DataFrame) -> DataFrame:
         F.datediff(F.coalesce("next_day", F.lit(end).cast("date")), "order_day").alias("days"), F.col("next_day").isNotNull().cast("long").alias("ended")
     )
     # From here on there is one row for each number of days.
-    lengths = waits.groupBy("days").agg(F.count(F.lit(1)).alias("n"), F.sum("ended").alias("came_back"))
+    lengths = waits.groupBy("days").agg(F.count(F.lit(1)).alias("n"), F.sum("ended").alias("returned"))
     longer = Window.orderBy(F.desc("days"))
-    at_risk = lengths.withColumn("at_risk", F.sum("n").over(longer)).where("came_back > 0")
+    at_risk = lengths.withColumn("at_risk", F.sum("n").over(longer)).where("returned > 0")
     # The product of the shares that stay, as a sum of logarithms; it is 0 once nobody stays.
-    stays = F.when(F.col("came_back") < F.col("at_risk"), F.log(1 - F.col("came_back") / F.col("at_risk"))).otherwise(float("-inf"))
-    return at_risk.select("days", "at_risk", "came_back", F.exp(F.sum(stays).over(Window.orderBy("days"))).alias("not_back"))
+    stays = F.when(F.col("returned") < F.col("at_risk"), F.log(1 - F.col("returned") / F.col("at_risk"))).otherwise(float("-inf"))
+    return at_risk.select("days", "at_risk", "returned", F.exp(F.sum(stays).over(Window.orderBy("days"))).alias("share_waiting"))

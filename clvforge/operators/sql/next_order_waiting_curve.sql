@@ -5,8 +5,8 @@ WITH bought AS (
   SELECT coalesce(lead(d) OVER w, (SELECT max(d) FROM bought)) - d AS days, lead(d) OVER w IS NOT NULL AS ended
   FROM bought WHERE d IS NOT NULL WINDOW w AS (PARTITION BY customer_id ORDER BY d)
 ), lengths AS (
-  SELECT days, count(*) FILTER (ended) AS came_back, sum(count(*)) OVER (ORDER BY days DESC) AS at_risk FROM waits GROUP BY days
+  SELECT days, count(*) FILTER (ended) AS returned, sum(count(*)) OVER (ORDER BY days DESC) AS at_risk FROM waits GROUP BY days
 )
-SELECT days::integer AS days, at_risk::bigint AS at_risk, came_back,
-  CASE WHEN min(at_risk - came_back) OVER w = 0 THEN 0.0 ELSE exp(sum(ln(greatest(1 - came_back / at_risk, 1e-300))) OVER w) END AS not_back
-FROM lengths WHERE came_back > 0 WINDOW w AS (ORDER BY days)
+SELECT days::integer AS days, at_risk::bigint AS at_risk, returned,
+  CASE WHEN min(at_risk - returned) OVER w = 0 THEN 0.0 ELSE exp(sum(ln(greatest(1 - returned / at_risk, 1e-300))) OVER w) END AS share_waiting
+FROM lengths WHERE returned > 0 WINDOW w AS (ORDER BY days)

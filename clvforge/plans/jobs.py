@@ -1,28 +1,41 @@
 """Runnable jobs: each reads the raw tables of one data folder and returns its result.
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tables
-raw_customers, customer_feed, raw_orders and exchange_rates. Jobs that publish or
+raw_customers, customer_feed, raw_orders, raw_order_items, exchange_rates and events. Jobs that publish or
 quarantine rows write under a fresh folder in the shared checkpoint location unless a
 location is given.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clvforge.functions.dates import parse_iso_timestamp
 from clvforge.functions.text import filled_email, phone_digits
-from clvforge.operators import approx, audits, customers, models, orders, quality, reports
+from clvforge.operators import approx, audits, baskets, customers, events, models, orders, quality, reports
 from clvforge.operators.as_of import orders_with_customer_version
 from clvforge.operators.identity import customer_identity_clusters, shared_contact_groups
-from clvforge.operators.purchases import purchase_forecast, time_to_next_order
+from clvforge.operators.purchases import purchase_forecast, next_order_waiting_curve
 from clvforge.operators.spelling import similar_name_groups
-from clvforge.plans import etl
+from clvforge.plans import deliveries, etl, snapshots
 from clvforge.session import published_location, scratch_location
 from clvforge.sources.sinks import read_table, write_table
-from clvforge.sources.tables import load_named_tables, load_raw_tables, scan_customers, scan_exchange_rates, scan_orders, table_path
+from clvforge.sources.tables import (
+    load_named_tables,
+    load_raw_tables,
+    scan_customers,
+    scan_events,
+    scan_exchange_rates,
+    scan_order_items,
+    scan_orders,
+    table_path,
+)
 
 PUBLISHED_CONF = "spark.clvforge.published"
+DELIVERY_START = dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc)
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -41,6 +54,10 @@ def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_exchange_rates(spark, table_path(data_dir, "exchange_rates"))
 
 
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_order_items(spark, table_path(data_dir, "raw_order_items"))
+
+
 def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.clean_customers(_customers(spark, data_dir))
 
@@ -422,8 +439,8 @@ def purchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_forecast(customers.clean_customers(raw.customers), orders.true_dollar_orders(raw.orders, raw.rates))
 
 
-def time_to_next_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return time_to_next_order(orders.filter_invalid_orders(_orders(spark, data_dir)))
+def next_order_waiting_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return next_order_waiting_curve(orders.filter_invalid_orders(_orders(spark, data_dir)))
 
 
 def cohort_value_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,3 +453,60 @@ def merged_customer_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifetime_value_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lifetime_value_breakdown(_dimension(spark, data_dir), _orders(spark, data_dir), _rates(spark, data_dir))
+
+
+def clean_spend_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.clean_spend_history(_dimension(spark, data_dir), _orders(spark, data_dir), _rates(spark, data_dir))
+
+
+# Order lines and events ---------------------------------------------------------------
+
+
+def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_items(spark, data_dir))
+
+
+def product_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_lifetime_value(_dimension(spark, data_dir), _fact(spark, data_dir), _items(spark, data_dir))
+
+
+def value_by_first_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.value_by_first_product(_dimension(spark, data_dir), _fact(spark, data_dir), _items(spark, data_dir))
+
+
+def audit_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.audit_order_items(_orders(spark, data_dir), _items(spark, data_dir))
+
+
+def daily_event_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.daily_event_funnel(scan_events(spark, table_path(data_dir, "events")))
+
+
+# Stored state that later deliveries add to --------------------------------------------
+
+
+def rolling_active_buyers_job(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store one summary of buyers per order day and report the last 7, 28 and 90 days from these alone."""
+    location = location or scratch_location(spark, "summaries")
+    write_table(approx.daily_buyer_sketches(orders.filter_invalid_orders(_orders(spark, data_dir))), location, "daily_buyers")
+    return approx.rolling_active_buyers(read_table(spark, location, "daily_buyers"))
+
+
+def incremental_order_refresh_job(
+    spark: SparkSession, data_dir: str, start: dt.datetime = DELIVERY_START, table: str | None = None
+) -> DataFrame:
+    """Publish the orders landed before ``start`` by month, then add the later ones as a delivery."""
+    table = table or scratch_location(spark, "order-months")
+    # Compared as instants, whatever the session time zone.
+    delivered = F.unix_micros("ingested_at") >= int(start.timestamp() * 1_000_000)
+    return deliveries.incremental_order_refresh(_orders(spark, data_dir), _rates(spark, data_dir), table, delivered)
+
+
+def compact_customer_changes_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the dimension, log what the feed changes, compact, and return the table as read then."""
+    table = table or scratch_location(spark, "customer-log")
+    raw = _raw(spark, data_dir)
+    snapshots.publish_snapshot(customers.clean_customers(raw.customers), table)
+    snapshots.log_changes(spark, table, raw.feed(), "customer_feed")
+    snapshots.compact(spark, table)
+    return snapshots.read_customers(spark, table)

@@ -39,6 +39,23 @@ RATE_SCHEMA = T.StructType(
     ]
 )
 
+ORDER_ITEM_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("line_number", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("line_amount", T.DoubleType()),
+    ]
+)
+
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("event_type", T.StringType()),
+    ]
+)
+
 # Landing metadata carried by the raw tables; optional for the cleaning rules.
 CUSTOMER_LANDING_FIELDS = [
     T.StructField("load_seq", T.LongType()),

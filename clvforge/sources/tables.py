@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clvforge.sources.schemas import CUSTOMER_SCHEMA, ORDER_SCHEMA, RATE_SCHEMA, require_columns
+from clvforge.sources.schemas import CUSTOMER_SCHEMA, EVENT_SCHEMA, ORDER_ITEM_SCHEMA, ORDER_SCHEMA, RATE_SCHEMA, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -45,16 +47,17 @@ def with_retries(
             sleep(delay_seconds)
 
 
-def _scan(
-    spark: SparkSession, path: str, fmt: str, schema, source: str, retries: int, delay_seconds: float, options: dict[str, str] | None
-) -> DataFrame:
+def _read(spark: SparkSession, path: str, fmt: str, options: dict[str, str] | None) -> DataFrame:
     """``path`` is a catalog table or view name when ``fmt`` is "table"."""
+    return spark.read.table(path) if fmt == "table" else spark.read.format(fmt).options(**(options or {})).load(path)
 
-    def resolve() -> DataFrame:
-        return spark.read.table(path) if fmt == "table" else spark.read.format(fmt).options(**(options or {})).load(path)
 
+def _scan(
+    spark: SparkSession, path: str, fmt: str, schema, source: str, retries: int, delay_seconds: float, options: dict[str, str] | None
+) -> DataFrame:
     # A missing column stays missing, so only the read is tried again.
-    return require_columns(with_retries(resolve, retries, delay_seconds, what=f"reading {source}"), schema, source)
+    read = with_retries(lambda: _read(spark, path, fmt, options), retries, delay_seconds, what=f"reading {source}")
+    return require_columns(read, schema, source)
 
 
 def scan_customers(
@@ -93,6 +96,37 @@ def scan_exchange_rates(
     return _scan(spark, path, fmt, RATE_SCHEMA, "exchange rates", retries, delay_seconds, options)
 
 
+def scan_order_items(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    retries: int = SOURCE_RETRIES,
+    delay_seconds: float = SOURCE_RETRY_DELAY_SECONDS,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """All raw order lines; requires order_id, line_number, product_id and line_amount."""
+    return _scan(spark, path, fmt, ORDER_ITEM_SCHEMA, "order items", retries, delay_seconds, options)
+
+
+def with_utc_times(df: DataFrame) -> DataFrame:
+    """``df`` with its timestamps without a time zone read as UTC, whatever the session time zone."""
+    local = [f.name for f in df.schema.fields if f.dataType == T.TimestampNTZType()]
+    return df.withColumns({c: F.concat(F.col(c).cast("string"), F.lit("Z")).cast("timestamp") for c in local})
+
+
+def scan_events(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    retries: int = SOURCE_RETRIES,
+    delay_seconds: float = SOURCE_RETRY_DELAY_SECONDS,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """All user events, their times in UTC; requires user_id, ts and event_type."""
+    read = with_retries(lambda: _read(spark, path, fmt, options), retries, delay_seconds, what="reading events")
+    return require_columns(with_utc_times(read), EVENT_SCHEMA, "events")
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw sources, each a lazy scan; ``data_dir`` is their folder unless they were read by name."""

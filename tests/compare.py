@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("raw_customers", "customer_feed", "raw_orders", "exchange_rates")
+RAW_TABLES = ("raw_customers", "customer_feed", "raw_orders", "raw_order_items", "exchange_rates", "events")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

@@ -78,7 +78,7 @@ def test_beats_the_regression_on_held_out_spend(spark, data_root):
     assert purchases.purchase_forecast(dimension, fact.limit(0)).dtypes == forecast.dtypes
 
 
-def test_time_to_next_order_equals_a_plain_version(spark):
+def test_waiting_curve_equals_a_plain_version(spark):
     rng = random.Random(5)
     bought = {(rng.randrange(30), rng.randrange(60)) for _ in range(200)} | {(0, d) for d in range(60)}
     end = max(d for _, d in bought)
@@ -93,5 +93,5 @@ def test_time_to_next_order_equals_a_plain_version(spark):
         expected.append((days, at_risk, back, pytest.approx(share)))
     rows = [(c, (START + dt.timedelta(days=d)).isoformat()) for c, d in bought] + [(None, "2022-01-05"), (1, None), (0, "2022-01-01")]
     orders = spark.createDataFrame(rows, "customer_id long, order_date string")
-    assert [tuple(r) for r in purchases.time_to_next_order(orders).orderBy("days").collect()] == expected
-    assert purchases.time_to_next_order(orders.limit(0)).count() == 0
+    assert [tuple(r) for r in purchases.next_order_waiting_curve(orders).orderBy("days").collect()] == expected
+    assert purchases.next_order_waiting_curve(orders.limit(0)).count() == 0
