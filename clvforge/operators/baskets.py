@@ -29,9 +29,9 @@ def products_bought_together(items: DataFrame, least_orders: int = LEAST_ORDERS)
     baskets = items.where("product_id IS NOT NULL").groupBy("order_id").agg(F.collect_set("product_id").alias("items")).select("items").checkpoint()
     total = baskets.count()
     # Half an order less, so that rounding never asks for one order more.
-    share = (least_orders - 0.5) / max(total, least_orders)
+    share = min((least_orders - 0.5) / max(total, 1), 1.0)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets.checkpoint()
+    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets.where(F.col("freq") >= least_orders).checkpoint()
     single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), (F.col("freq") / total).alias("alone"))
     sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders"))
     by_chance = (

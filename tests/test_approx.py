@@ -1,6 +1,8 @@
 """Approximate queries stay within their stated error of the exact answers."""
 
 import bisect
+import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -59,3 +61,24 @@ def test_clv_deciles_within_rank_error(spark, data_root):
     assert [r.p for r in out] == [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
     for r in out:
         assert within_rank(values, r.p, r.value_usd), r
+
+
+def test_stored_buyer_summaries_answer_any_range_of_days(spark, small_dir):
+    valid = filter_invalid_orders(load_raw_tables(spark, small_dir).orders)
+    sketches = approx.daily_buyer_sketches(valid).checkpoint()
+    bought = defaultdict(set)
+    for day, buyer in valid.select(iso_date_prefix("order_date"), "customer_id").collect():
+        if day and buyer is not None:
+            bought[day].add(buyer)
+
+    def exact(first, last):
+        return len(set().union(*(buyers for day, buyers in bought.items() if first <= day <= last)))
+
+    rolling = approx.rolling_active_buyers(sketches).collect()
+    assert sorted(r.order_day for r in rolling) == sorted(bought)
+    for r in rolling:
+        for span in (7, 28, 90):
+            count = exact(r.order_day - dt.timedelta(days=span - 1), r.order_day)
+            assert abs(r[f"buyers_{span}d"] - count) <= max(1, 0.05 * count)
+    for first, last in ((dt.date(2021, 1, 1), dt.date(2023, 12, 31)), (dt.date(2022, 3, 5), dt.date(2022, 9, 9)), (dt.date(2030, 1, 1), dt.date(2030, 2, 1))):
+        assert abs(approx.buyers_between(sketches, first, last) - exact(first, last)) <= max(1, 0.05 * exact(first, last))
