@@ -80,7 +80,7 @@ class PurchaseModel:
         return low / (a - 1) * (1 - (1 - z) ** (a - 1) * total) * self.still_buying(repeats, last, age)
 
 
-def purchase_histories(orders: DataFrame, as_of: dt.date) -> DataFrame:
+def purchase_histories(orders: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Per customer up to ``as_of``: days with a purchase after the first, the last of them and
     today in days since the first, and their spend per purchase day."""
     days = orders.where(F.col("order_day") <= F.lit(as_of)).groupBy("customer_id", "order_day").agg(F.sum("usd_amount").alias("usd"))
@@ -142,6 +142,19 @@ def usual_spend(histories: DataFrame) -> DataFrame:
     return histories.withColumn("usd_per_day", (F.col("usd") + weight * seen.usd / seen.days) / (n + weight))
 
 
+def with_outlook(histories: DataFrame, horizon_days: int) -> DataFrame:
+    """``histories`` with the chance to still buy, and purchase days and spend to expect, by the fitted model."""
+    model = fit_purchase_model(histories)
+
+    @F.pandas_udf("still_buying double, expected_orders double")
+    def outlook(repeats: pd.Series, last: pd.Series, age: pd.Series) -> pd.DataFrame:
+        history = repeats.to_numpy(), last.to_numpy(), age.to_numpy()
+        return pd.DataFrame({"still_buying": model.still_buying(*history), "expected_orders": model.expected(*history, horizon_days)})
+
+    scored = usual_spend(histories).withColumn("outlook", outlook("repeats", "last_day", "age_days")).select("*", "outlook.*")
+    return scored.withColumn("expected_usd", F.col("expected_orders") * F.col("usd_per_day"))
+
+
 def purchase_forecast(dimension: DataFrame, fact: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS, as_of: dt.date | None = None) -> DataFrame:
     """Per dimension customer: purchase days and US-dollar spend to expect in the next ``horizon_days``.
 
@@ -156,16 +169,32 @@ def purchase_forecast(dimension: DataFrame, fact: DataFrame, horizon_days: int =
     histories = purchase_histories(orders, as_of).join(customers, "customer_id", "left_semi").checkpoint()
     if histories.isEmpty():
         return unscored(customers, PURCHASE_COLUMNS)
-    model = fit_purchase_model(histories)
+    scored = with_outlook(histories, horizon_days)
+    return customers.join(scored, "customer_id", "left").select("customer_id", *PURCHASE_COLUMNS)
 
-    @F.pandas_udf("still_buying double, expected_orders double")
-    def outlook(repeats: pd.Series, last: pd.Series, age: pd.Series) -> pd.DataFrame:
-        history = repeats.to_numpy(), last.to_numpy(), age.to_numpy()
-        return pd.DataFrame({"still_buying": model.still_buying(*history), "expected_orders": model.expected(*history, horizon_days)})
 
-    scored = usual_spend(histories).withColumn("outlook", outlook("repeats", "last_day", "age_days")).select("*", "outlook.*")
-    scored = scored.withColumn("expected_usd", F.col("expected_orders") * F.col("usd_per_day"))
-    return customers.join(scored, "customer_id", "left").select("customer_id", *PURCHASE_COLUMNS)
+def purchase_count_model(fact: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Per buyer in the order fact, known or not: their history in days and what to expect next.
+
+    ``active_probability`` is the chance that they still buy; ``expected_order_days`` and
+    ``expected_usd`` are what to expect in the next ``horizon_days``.
+    """
+    orders = dated_fact(fact)
+    histories = purchase_histories(orders, last_order_day(orders)).checkpoint()
+    if histories.isEmpty():
+        blank = {"still_buying": "double", "expected_orders": "double", "expected_usd": "double"}
+        scored = histories.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in blank.items()])
+    else:
+        scored = with_outlook(histories, horizon_days)
+    return scored.select(
+        "customer_id",
+        F.col("repeats").cast("long").alias("repeat_days"),
+        F.col("last_day").alias("recency_days"),
+        "age_days",
+        F.col("still_buying").alias("active_probability"),
+        F.col("expected_orders").alias("expected_order_days"),
+        "expected_usd",
+    )
 
 
 def next_order_waiting_curve(orders: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from clvforge.functions.text import filled_email, phone_digits
 from clvforge.operators import approx, audits, baskets, customers, events, models, orders, quality, reports
 from clvforge.operators.as_of import orders_with_customer_version
 from clvforge.operators.identity import customer_identity_clusters, shared_contact_groups
-from clvforge.operators.purchases import purchase_forecast, next_order_waiting_curve
+from clvforge.operators.misspelt import misspelt_customer_groups
+from clvforge.operators.purchases import next_order_waiting_curve, purchase_count_model, purchase_forecast
 from clvforge.operators.spelling import similar_name_groups
 from clvforge.plans import deliveries, etl, snapshots
 from clvforge.session import published_location, scratch_location
@@ -439,6 +440,14 @@ def purchase_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_forecast(customers.clean_customers(raw.customers), orders.true_dollar_orders(raw.orders, raw.rates))
 
 
+def misspelt_customer_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return misspelt_customer_groups(_dimension(spark, data_dir))
+
+
+def purchase_count_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_count_model(_fact(spark, data_dir))
+
+
 def next_order_waiting_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_order_waiting_curve(orders.filter_invalid_orders(_orders(spark, data_dir)))
 

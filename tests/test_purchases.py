@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from clvforge.operators import models, purchases
 from clvforge.operators.customers import clean_customers
-from clvforge.operators.orders import true_dollar_orders
+from clvforge.operators.orders import clean_orders, true_dollar_orders
 from clvforge.operators.purchases import PurchaseModel
+from clvforge.operators.reports import customer_order_span
 from clvforge.sources.tables import load_raw_tables
 
 START = dt.date(2022, 1, 1)
@@ -95,3 +96,15 @@ def test_waiting_curve_equals_a_plain_version(spark):
     orders = spark.createDataFrame(rows, "customer_id long, order_date string")
     assert [tuple(r) for r in purchases.next_order_waiting_curve(orders).orderBy("days").collect()] == expected
     assert purchases.next_order_waiting_curve(orders.limit(0)).count() == 0
+
+
+def test_count_model_scores_every_buyer(spark, small_dir):
+    raw = load_raw_tables(spark, small_dir)
+    fact = clean_orders(raw.orders, raw.rates)
+    scored = purchases.purchase_count_model(fact).toPandas()
+    assert sorted(scored.customer_id) == sorted(r.customer_id for r in customer_order_span(fact).collect())
+    assert scored.active_probability.between(0, 1).all() and (scored.active_probability[scored.repeat_days == 0] == 1).all()
+    assert (scored[["expected_order_days", "expected_usd"]] >= 0).all(axis=None)
+    alike = scored.groupby(["repeat_days", "recency_days", "age_days"])[["active_probability", "expected_order_days"]]
+    assert (alike.nunique() == 1).all(axis=None)
+    assert purchases.purchase_count_model(fact.limit(0)).count() == 0
