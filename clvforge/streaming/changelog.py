@@ -2,7 +2,7 @@
 
 Each micro-batch writes its updated rows to ``sink/epoch=N``, replacing that folder, so
 replaying an epoch after a restart is idempotent. Readers keep, per key, the row of the
-highest epoch. A compaction writes that latest state back as a single epoch.
+highest epoch.
 """
 
 from __future__ import annotations
