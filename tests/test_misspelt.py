@@ -2,7 +2,7 @@
 
 import random
 
-from clvforge.operators.misspelt import misspelt_customer_groups
+from clvforge.operators.misspelt import _meeting_places, misspelt_customer_groups
 
 SCHEMA = "customer_id long, full_name string, email string"
 
@@ -41,3 +41,10 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 def test_nobody_is_like_nobody(spark):
     assert misspelt_customer_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_letters_where_texts_meet_are_written_out(spark):
+    # Names and emails made up for the test.
+    people = [(1, "ann", "ab@x"), (2, "ann", "cb@x"), (3, "bob", "far@away"), (4, "eve", "ab@y"), (5, "eva", "ab@y"), (6, "eva", "ab@y")]
+    places = _meeting_places(spark.createDataFrame(people, "customer_id long, name string, email string"))
+    assert sorted(map(tuple, places.collect())) == [(1, 4), (2, 4), (4, 3), (5, 3)]
