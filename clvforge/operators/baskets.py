@@ -66,13 +66,18 @@ def product_lifetime_value(dimension: DataFrame, fact: DataFrame, items: DataFra
 
 
 def value_by_first_product(dimension: DataFrame, fact: DataFrame, items: DataFrame) -> DataFrame:
-    """Per product, the customers who bought it on their first order day, and what all their orders brought."""
-    day = iso_date_prefix("order_date")
-    bought = fact.select("order_id", "customer_id", "usd_amount", day.alias("day")).join(dimension.select("customer_id"), "customer_id", "left_semi")
-    customers = bought.groupBy("customer_id").agg(F.min("day").alias("day"), F.max("day").alias("last_day"), F.sum("usd_amount").alias("usd"))
-    first_orders = bought.select("customer_id", "day", "order_id").distinct().join(customers, ["customer_id", "day"])
-    products = items.where("product_id IS NOT NULL").select("order_id", "product_id").distinct()
-    began = first_orders.join(products, "order_id").select("product_id", "customer_id", "usd", (F.col("last_day") > F.col("day")).alias("returned")).distinct()
+    """Per product, the customers who bought it on their first order day, and what all their orders brought.
+
+    Orders are summed up per customer before known customers are looked up, and meet their
+    customer's first day by customer and day, so all orders of a busy account never come together.
+    """
+    bought = fact.select("order_id", "customer_id", "usd_amount", iso_date_prefix("order_date").alias("day"))
+    summed = bought.groupBy("customer_id").agg(F.min("day").alias("day"), F.max("day").alias("last_day"), F.sum("usd_amount").alias("usd"))
+    customers = summed.join(dimension.select("customer_id").hint("shuffle_hash"), "customer_id", "left_semi")
+    first_orders = bought.select("customer_id", "day", "order_id").join(customers.hint("shuffle_hash"), ["customer_id", "day"])
+    products = items.where("product_id IS NOT NULL").select("order_id", "product_id")
+    # Repeated orders and lines count once.
+    began = products.join(first_orders.hint("shuffle_hash"), "order_id").select("product_id", "customer_id", "usd", (F.col("last_day") > F.col("day")).alias("returned")).distinct()
     return (
         began.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("customers"), F.count_if("returned").alias("returned"), F.sum("usd").alias("usd_total"))
