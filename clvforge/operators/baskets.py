@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvforge.functions.dates import iso_date_prefix
+from clvforge.functions.parts import in_even_parts
 from clvforge.session import checkpoint_root
 
 LEAST_ORDERS = 10
@@ -22,11 +23,13 @@ def products_bought_together(items: DataFrame, least_orders: int = LEAST_ORDERS)
 
     ``support`` is their share of all orders with a product; ``lift`` compares it with what chance
     would give if the products were bought independently. Frequent sets are mined in parallel by
-    product, so a popular product does not bring all its orders into one task.
+    product, so a popular product does not bring all its orders into one task, and the baskets lie
+    in parts of even size, so that the trees built for each part stay small.
     """
     spark = items.sparkSession
     checkpoint_root(spark)
-    baskets = items.where("product_id IS NOT NULL").groupBy("order_id").agg(F.collect_set("product_id").alias("items")).select("items").checkpoint()
+    lines = in_even_parts(items.select("order_id", "product_id"), "order_id").where("product_id IS NOT NULL")
+    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items")).select("items").checkpoint()
     total = baskets.count()
     # Half an order less, so that rounding never asks for one order more.
     share = min((least_orders - 0.5) / max(total, 1), 1.0)

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from clvforge.functions.parts import in_even_parts
 from clvforge.operators.baskets import value_by_first_product
 
 ORDERS = "order_id long, customer_id long, order_date string, total_amount double, currency string, status string, ingested_at timestamp"
@@ -29,6 +30,12 @@ def empty(spark, schema):
     return spark.createDataFrame([], schema)
 
 
+def test_parts_follow_the_number_of_rows(spark):
+    dealt = in_even_parts(spark.range(1000), "id", rows_per_part=10)
+    assert dealt.rdd.getNumPartitions() == 100
+    assert dealt.count() == 1000
+
+
 def test_value_by_first_product_does_not_sort_orders_by_customer(large):
     items = empty(large, "order_id long, product_id long")
     fact = empty(large, ORDERS + ", usd_amount double")
