@@ -7,6 +7,7 @@ import pytest
 
 from clvforge.functions.parts import in_even_parts
 from clvforge.operators.baskets import value_by_first_product
+from clvforge.operators.orders import clean_spend_history
 
 ORDERS = "order_id long, customer_id long, order_date string, total_amount double, currency string, status string, ingested_at timestamp"
 
@@ -36,6 +37,11 @@ def test_parts_follow_the_number_of_rows(spark):
     assert dealt.count() == 1000
 
 
+def test_spend_history_does_not_sort_orders_by_customer(large):
+    rates = empty(large, "currency string, rate_to_usd double, date string")
+    assert "SortMergeJoin [customer_id" not in plan(clean_spend_history(empty(large, "customer_id long"), empty(large, ORDERS), rates))
+
+
 def test_value_by_first_product_does_not_sort_orders_by_customer(large):
     items = empty(large, "order_id long, product_id long")
     fact = empty(large, ORDERS + ", usd_amount double")
