@@ -69,10 +69,11 @@ def missing_order_dates(orders: DataFrame) -> DataFrame:
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Raw order rows whose customer id is NULL or names no raw customer.
 
-    The customer side is reduced to its distinct ids before the anti join.
+    The customer side is reduced to its distinct ids, which are hashed. The orders stream past
+    them unsorted, so an account with a large share of all orders takes no memory.
     """
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return orders.join(ids, "customer_id", "left_anti").select(*orders.columns)
+    return orders.join(ids.hint("shuffle_hash"), "customer_id", "left_anti").select(*orders.columns)
 
 
 def missing_rates(orders: DataFrame, rates: DataFrame) -> DataFrame:

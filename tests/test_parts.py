@@ -6,6 +6,7 @@ import io
 import pytest
 
 from clvforge.functions.parts import in_even_parts
+from clvforge.operators.audits import orphan_orders
 from clvforge.operators.baskets import value_by_first_product
 from clvforge.operators.orders import clean_spend_history
 
@@ -37,6 +38,10 @@ def test_parts_follow_the_number_of_rows(spark):
     assert dealt.count() == 1000
 
 
+def test_orphan_orders_are_found_without_sorting_orders(large):
+    assert "SortMergeJoin" not in plan(orphan_orders(empty(large, ORDERS), empty(large, "customer_id long")))
+
+
 def test_spend_history_does_not_sort_orders_by_customer(large):
     rates = empty(large, "currency string, rate_to_usd double, date string")
     assert "SortMergeJoin [customer_id" not in plan(clean_spend_history(empty(large, "customer_id long"), empty(large, ORDERS), rates))
