@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,42 +14,35 @@ from clvforge.functions.text import strip_whitespace
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, blank strings, NaN doubles and distinct values.
 
-    Every measure of every column comes from one aggregation pass over the table.
+    Each column is first reduced to its distinct values and how many rows hold them, so a task
+    holds values of one column only, and every measure is a sum over these.
     Blank means empty or only Unicode whitespace; NaN counts as one distinct value.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_nulls_{i}"))
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count(F.when(c.isNotNull() & (strip_whitespace(c) == F.lit("")), 1)).alias(f"_blanks_{i}"))
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count(F.when(F.isnan(c), 1)).alias(f"_nans_{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_distinct_{i}"))
-    stats = df.agg(*aggs)
-    per_column = []
-    for i, field in enumerate(df.schema.fields):
+
+    def profile(field: T.StructField) -> DataFrame:
+        value, held = F.col("value"), F.col("held")
+
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, held)), F.lit(0))
+
+        none = F.lit(None).cast("long")
         is_string = isinstance(field.dataType, T.StringType)
         is_double = isinstance(field.dataType, (T.DoubleType, T.FloatType))
-        per_column.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.col(f"_nulls_{i}").alias("nulls"),
-                (F.col(f"_blanks_{i}") if is_string else F.lit(None).cast("long")).alias("blanks"),
-                (F.col(f"_nans_{i}") if is_double else F.lit(None).cast("long")).alias("nans"),
-                F.col(f"_distinct_{i}").alias("distinct_values"),
+        return (
+            df.select(F.col(field.name).alias("value"))
+            .groupBy("value")
+            .agg(F.count(F.lit(1)).alias("held"))
+            .agg(
+                F.coalesce(F.sum(held), F.lit(0)).alias("rows"),
+                rows_where(value.isNull()).alias("nulls"),
+                (rows_where(strip_whitespace(value) == F.lit("")) if is_string else none).alias("blanks"),
+                (rows_where(F.isnan(value)) if is_double else none).alias("nans"),
+                F.count(value).alias("distinct_values"),
             )
+            .select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "rows", "nulls", "blanks", "nans", "distinct_values")
         )
-    # Unpivot the single result row: one output row per column, no second pass.
-    return stats.select(F.col("_rows").alias("rows"), F.explode(F.array(*per_column)).alias("_c")).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("_c.column_name").alias("column_name"),
-        "rows",
-        F.col("_c.nulls").alias("nulls"),
-        F.col("_c.blanks").alias("blanks"),
-        F.col("_c.nans").alias("nans"),
-        F.col("_c.distinct_values").alias("distinct_values"),
-    )
+
+    return reduce(DataFrame.unionByName, [profile(field) for field in df.schema.fields])
 
 
 def column_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from clvforge.functions.parts import in_even_parts
 from clvforge.operators.audits import orphan_orders
 from clvforge.operators.baskets import value_by_first_product
 from clvforge.operators.orders import clean_spend_history
+from clvforge.operators.quality import column_profile
 
 ORDERS = "order_id long, customer_id long, order_date string, total_amount double, currency string, status string, ingested_at timestamp"
 
@@ -51,3 +52,7 @@ def test_value_by_first_product_does_not_sort_orders_by_customer(large):
     items = empty(large, "order_id long, product_id long")
     fact = empty(large, ORDERS + ", usd_amount double")
     assert "SortMergeJoin" not in plan(value_by_first_product(empty(large, "customer_id long"), fact, items))
+
+
+def test_profile_does_not_repeat_rows_per_column(spark):
+    assert "Expand" not in plan(column_profile(empty(spark, ORDERS), "orders"))
