@@ -8,7 +8,7 @@ import pytest
 from clvforge.functions.parts import in_even_parts
 from clvforge.operators.audits import orphan_orders
 from clvforge.operators.baskets import value_by_first_product
-from clvforge.operators.orders import clean_spend_history
+from clvforge.operators.orders import clean_spend_history, duplicate_order_ids
 from clvforge.operators.quality import column_profile
 
 ORDERS = "order_id long, customer_id long, order_date string, total_amount double, currency string, status string, ingested_at timestamp"
@@ -54,5 +54,9 @@ def test_value_by_first_product_does_not_sort_orders_by_customer(large):
     assert "SortMergeJoin" not in plan(value_by_first_product(empty(large, "customer_id long"), fact, items))
 
 
+def test_duplicate_order_ids_are_counted_where_they_meet(spark):
+    assert plan(duplicate_order_ids(empty(spark, ORDERS))).count("Exchange") == 1
+
+
 def test_profile_does_not_repeat_rows_per_column(spark):
     assert "Expand" not in plan(column_profile(empty(spark, ORDERS), "orders"))
