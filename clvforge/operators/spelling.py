@@ -34,7 +34,9 @@ def filed_names(names: DataFrame) -> DataFrame:
     shorter = F.transform(
         F.sequence(F.lit(1), F.length("name")), lambda i: F.xxhash64(F.concat(F.expr("name").substr(F.lit(1), i - 1), F.expr("name").substr(i + 1, F.length("name"))))
     )
-    return names.select("place", F.explode(F.array_distinct(F.concat(F.array(F.xxhash64("name")), shorter))).alias("filed"))
+    # Each name becomes many rows, so the names are spread over all tasks first.
+    spread = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.select("place", F.explode(F.array_distinct(F.concat(F.array(F.xxhash64("name")), shorter))).alias("filed"))
 
 
 def representatives(names: DataFrame) -> DataFrame:

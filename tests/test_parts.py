@@ -10,6 +10,7 @@ from clvforge.operators.audits import orphan_orders
 from clvforge.operators.baskets import value_by_first_product
 from clvforge.operators.orders import clean_spend_history, duplicate_order_ids
 from clvforge.operators.quality import column_profile
+from clvforge.operators.spelling import filed_names
 
 ORDERS = "order_id long, customer_id long, order_date string, total_amount double, currency string, status string, ingested_at timestamp"
 
@@ -60,3 +61,8 @@ def test_duplicate_order_ids_are_counted_where_they_meet(spark):
 
 def test_profile_does_not_repeat_rows_per_column(spark):
     assert "Expand" not in plan(column_profile(empty(spark, ORDERS), "orders"))
+
+
+def test_names_are_spread_before_they_are_filed(spark):
+    names = spark.createDataFrame([("zelie example",)], "name string").selectExpr("name", "struct(1L AS customers, name) AS place").coalesce(1)
+    assert filed_names(names).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
